@@ -1,0 +1,64 @@
+"""Order-insensitive comparison of a Spark result with the DuckDB reference query."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+
+import duckdb
+
+from ventwise.plans.reference_sql import reference_query
+from ventwise.sources.schemas import TABLES
+
+
+def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.9g}")
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return float(v)
+    if hasattr(v, "item"):
+        return _norm(v.item())
+    return v
+
+
+def normalized_rows(rows) -> Counter:
+    return Counter(tuple(_norm(x) for x in r) for r in rows)
+
+
+def compare(spark_df, con: duckdb.DuckDBPyConnection, name: str) -> tuple[bool, str]:
+    """True when both engines return the same multiset of rows and the same column names."""
+    duck = con.execute(reference_query(name))
+    duck_cols = [d[0] for d in duck.description]
+    duck_rows = normalized_rows(duck.fetchall())
+    spark_rows = normalized_rows(spark_df.collect())
+    if list(spark_df.columns) != duck_cols:
+        return False, f"columns differ: {spark_df.columns} vs {duck_cols}"
+    if spark_rows == duck_rows:
+        return True, f"{sum(spark_rows.values())} rows"
+    only_s = list((spark_rows - duck_rows).elements())[:3]
+    only_d = list((duck_rows - spark_rows).elements())[:3]
+    return False, (f"spark {sum(spark_rows.values())} rows, duckdb {sum(duck_rows.values())}; "
+                   f"only spark: {only_s}; only duckdb: {only_d}")

@@ -1,0 +1,31 @@
+"""DuckDB reference SQL for the plans, used to test them against an independent engine.
+
+Each ``sql/<query>.sql`` holds the final SELECT of one query; the shared
+building blocks (stitching, cohort, as-of lookups with the same tie rules)
+live in ``sql/reference_chain.sql`` and are prefixed as one ``WITH`` list.
+Views must be registered under the input table names.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+_CHAIN = "reference_chain"
+
+
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+
+
+def reference_query(name: str) -> str:
+    chain = _strip_comments((_SQL_DIR / f"{_CHAIN}.sql").read_text())
+    body = _strip_comments((_SQL_DIR / f"{name}.sql").read_text())
+    return f"WITH {chain.strip()}\n{body.strip()}\n"
+
+
+def reference_names() -> list[str]:
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if p.stem != _CHAIN)
+
+
+ORACLE_SQL: dict[str, str] = {name: reference_query(name) for name in reference_names()}

@@ -1,0 +1,2 @@
+-- Reference result of adult_base_cohort, over the building blocks in reference_chain.sql.
+SELECT * FROM base

@@ -1,0 +1,2 @@
+-- Reference result of at_risk_by_day, over the building blocks in reference_chain.sql.
+SELECT day, COUNT(*) FILTER (WHERE at_risk) AS n_at_risk FROM daily GROUP BY day ORDER BY day

@@ -1,0 +1,2 @@
+-- Reference result of at_risk_flags, over the building blocks in reference_chain.sql.
+SELECT encounter_block, day, is_alive, not_discharged, still_on_vent, still_in_unit, has_provider, at_risk FROM daily

@@ -1,0 +1,2 @@
+-- Reference result of censor_window, over the building blocks in reference_chain.sql.
+SELECT encounter_block, window_end_dttm, died_in_window, censor_dttm, last_trackable_day FROM cohort

@@ -1,0 +1,2 @@
+-- Reference result of classify_support, over the building blocks in reference_chain.sql.
+SELECT hospitalization_id, recorded_dttm, device_category, tracheostomy, state FROM resp_state

@@ -1,0 +1,2 @@
+-- Reference result of cohort_attrition, over the building blocks in reference_chain.sql.
+SELECT step, n FROM attrition ORDER BY i

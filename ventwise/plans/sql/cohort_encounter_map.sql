@@ -1,0 +1,2 @@
+-- Reference result of cohort_encounter_map, over the building blocks in reference_chain.sql.
+SELECT hospitalization_id, encounter_block FROM cohort_map

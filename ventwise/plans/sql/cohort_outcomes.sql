@@ -1,0 +1,2 @@
+-- Reference result of cohort_outcomes, over the building blocks in reference_chain.sql.
+SELECT * EXCLUDE (window_end_dttm) FROM cohort

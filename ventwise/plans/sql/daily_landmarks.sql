@@ -1,0 +1,2 @@
+-- Reference result of daily_landmarks, over the building blocks in reference_chain.sql.
+SELECT * FROM daily

@@ -1,0 +1,15 @@
+-- Reference result of daily_summary, over the building blocks in reference_chain.sql.
+SELECT index_year AS year, hospital_id, icu_stratum, day, COUNT(*) AS n_at_risk,
+       AVG(vfd28::DOUBLE) AS vfd28_mean, stddev_samp(vfd28::DOUBLE) AS vfd28_sd,
+       quantile_cont(vfd28::DOUBLE, 0.5) AS vfd28_median, quantile_cont(vfd28::DOUBLE, 0.25) AS vfd28_q1,
+       quantile_cont(vfd28::DOUBLE, 0.75) AS vfd28_q3,
+       AVG(CASE WHEN vfd28 = 0 THEN 1.0 ELSE 0.0 END)::DOUBLE AS vfd28_prop_0,
+       AVG(CASE WHEN vfd28 = 28 THEN 1.0 ELSE 0.0 END)::DOUBLE AS vfd28_prop_28,
+       MAX(n_eligible_providers) AS elig_providers_roster_n,
+       quantile_cont(n_eligible_providers_daily::DOUBLE, 0.5) AS elig_providers_daily_median,
+       quantile_cont(n_eligible_providers_daily::DOUBLE, 0.25) AS elig_providers_daily_q1,
+       quantile_cont(n_eligible_providers_daily::DOUBLE, 0.75) AS elig_providers_daily_q3,
+       COUNT(*) < 10 AS suppressed_lt10
+FROM daily WHERE at_risk
+GROUP BY index_year, hospital_id, icu_stratum, day
+ORDER BY year NULLS LAST, hospital_id NULLS LAST, icu_stratum NULLS LAST, day NULLS LAST

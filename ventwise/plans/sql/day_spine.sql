@@ -1,0 +1,2 @@
+-- Reference result of day_spine, over the building blocks in reference_chain.sql.
+SELECT encounter_block, day, day_start_dttm FROM spine

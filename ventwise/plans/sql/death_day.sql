@@ -1,0 +1,2 @@
+-- Reference result of death_day, over the building blocks in reference_chain.sql.
+SELECT encounter_block, death_day FROM cohort

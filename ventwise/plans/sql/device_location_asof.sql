@@ -1,0 +1,5 @@
+-- Reference result of device_location_asof, over the building blocks in reference_chain.sql.
+SELECT r.hospitalization_id, r.recorded_dttm, r.device_category,
+       a.location_category, a.location_type, a.hospital_id, a.hospital_type
+FROM respiratory_support r ASOF LEFT JOIN adt_stay_one a
+  ON r.hospitalization_id = a.hospitalization_id AND r.recorded_dttm >= a.in_dttm

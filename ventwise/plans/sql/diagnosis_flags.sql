@@ -1,0 +1,2 @@
+-- Reference result of diagnosis_flags, over the building blocks in reference_chain.sql.
+SELECT * FROM dx

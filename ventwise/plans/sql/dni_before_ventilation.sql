@@ -1,0 +1,2 @@
+-- Reference result of dni_before_ventilation, over the building blocks in reference_chain.sql.
+SELECT encounter_block FROM dni_x

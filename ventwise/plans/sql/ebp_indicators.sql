@@ -1,0 +1,9 @@
+-- Reference result of ebp_indicators, over the building blocks in reference_chain.sql.
+SELECT indicator, n_applicable, n_delivered,
+       CASE WHEN n_applicable = 0 THEN NULL ELSE n_delivered::DOUBLE / n_applicable END AS rate,
+       n_applicable < 10 AS suppressed_lt10
+FROM (SELECT 'proning' AS indicator, 0 AS i, * FROM ind_proning
+      UNION ALL SELECT 'lpv_first_24h', 1, * FROM ind_lpv1
+      UNION ALL SELECT 'lpv_subsequent_days', 2, * FROM ind_lpv2
+      UNION ALL SELECT 'hypoglycemia_avoidance', 3, * FROM ind_hypo)
+ORDER BY i

@@ -1,0 +1,2 @@
+-- Reference result of ecmo_at_onset, over the building blocks in reference_chain.sql.
+SELECT encounter_block FROM ecmo_x

@@ -1,0 +1,2 @@
+-- Reference result of eligible_provider_records, over the building blocks in reference_chain.sql.
+SELECT hospitalization_id, encounter_block, recorded_dttm, prov_npi FROM eligible_records

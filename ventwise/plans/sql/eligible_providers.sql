@@ -1,0 +1,2 @@
+-- Reference result of eligible_providers, over the building blocks in reference_chain.sql.
+SELECT prov_npi, n_initiations FROM eligible

@@ -1,0 +1,2 @@
+-- Reference result of encounter_rollup, over the building blocks in reference_chain.sql.
+SELECT encounter_block, patient_id, admission_dttm, discharge_dttm, age_at_admission, discharge_category, hospitalization_ids FROM rollup

@@ -1,0 +1,2 @@
+-- Reference result of excluded_encounters, over the building blocks in reference_chain.sql.
+SELECT encounter_block FROM excluded

@@ -1,0 +1,2 @@
+-- Reference result of final_liberation, over the building blocks in reference_chain.sql.
+SELECT encounter_block, liberated_dttm, liberation_confirmed FROM cohort

@@ -1,0 +1,2 @@
+-- Reference result of first_icu_ventilation, over the building blocks in reference_chain.sql.
+SELECT encounter_block, mv_start_dttm FROM first_icu

@@ -1,0 +1,2 @@
+-- Reference result of hypoglycemia_avoidance, over the building blocks in reference_chain.sql.
+SELECT n_applicable, n_delivered FROM ind_hypo

@@ -1,0 +1,2 @@
+-- Reference result of initiating_provider, over the building blocks in reference_chain.sql.
+SELECT encounter_block, prov_npi FROM initiating

@@ -1,0 +1,4 @@
+-- Reference result of lab_category_audit, over the building blocks in reference_chain.sql.
+SELECT DISTINCT 'oxygen' AS audit, lab_category FROM labs WHERE lower(lab_category) LIKE '%o2%'
+UNION ALL
+SELECT DISTINCT 'glucose' AS audit, lab_category FROM labs WHERE lower(lab_category) LIKE '%glucose%'

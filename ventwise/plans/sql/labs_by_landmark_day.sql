@@ -1,0 +1,5 @@
+-- Reference result of labs_by_landmark_day, over the building blocks in reference_chain.sql.
+SELECT a.encounter_block, a.day, l.lab_category, l.lab_value_numeric, l.lab_collect_dttm
+FROM at_risk_days a JOIN cohort_map cm ON cm.encounter_block = a.encounter_block
+JOIN labs l ON l.hospitalization_id = cm.hospitalization_id
+ AND l.lab_collect_dttm >= a.day_start_dttm AND l.lab_collect_dttm < a.day_start_dttm + INTERVAL 24 HOUR

@@ -1,0 +1,2 @@
+-- Reference result of landmark_daily_pool, over the building blocks in reference_chain.sql.
+SELECT encounter_block, day, calendar_date, n_eligible_providers_daily FROM daily

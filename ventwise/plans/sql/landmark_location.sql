@@ -1,0 +1,2 @@
+-- Reference result of landmark_location, over the building blocks in reference_chain.sql.
+SELECT encounter_block, day, hospital_id, hospital_type, location_type, location_category FROM spine_loc

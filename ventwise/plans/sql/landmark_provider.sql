@@ -1,0 +1,2 @@
+-- Reference result of landmark_provider, over the building blocks in reference_chain.sql.
+SELECT encounter_block, day, prov_npi FROM spine_prov

@@ -1,0 +1,2 @@
+-- Reference result of landmark_roster_counts, over the building blocks in reference_chain.sql.
+SELECT encounter_block, day, icu_stratum, index_year, n_eligible_providers FROM daily

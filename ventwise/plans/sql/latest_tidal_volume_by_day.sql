@@ -1,0 +1,2 @@
+-- Reference result of latest_tidal_volume_by_day, over the building blocks in reference_chain.sql.
+SELECT encounter_block, day, tidal_volume FROM tv_day

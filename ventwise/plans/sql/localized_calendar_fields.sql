@@ -1,0 +1,6 @@
+-- Reference result of localized_calendar_fields, over the building blocks in reference_chain.sql.
+SELECT hospitalization_id, recorded_dttm,
+       CAST(timezone('UTC', recorded_dttm) AS DATE) AS local_date,
+       CAST(year(timezone('UTC', recorded_dttm)) AS INT) AS local_year,
+       CAST(hour(timezone('UTC', recorded_dttm)) AS INT) AS local_hour
+FROM respiratory_support

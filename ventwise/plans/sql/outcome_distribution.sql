@@ -1,0 +1,2 @@
+-- Reference result of outcome_distribution, over the building blocks in reference_chain.sql.
+SELECT * FROM outcome_stats

@@ -1,0 +1,6 @@
+-- Reference result of outcomes_by_initiating_provider, over the building blocks in reference_chain.sql.
+SELECT i.prov_npi, COUNT(*) AS n_encounters, AVG(c.vfd28::DOUBLE) AS vfd28_mean,
+       stddev_samp(c.vfd28::DOUBLE) AS vfd28_sd, COUNT(*) FILTER (WHERE c.died_in_window) AS n_died_in_window
+FROM cohort c JOIN initiating i USING (encounter_block)
+WHERE i.prov_npi IN (SELECT prov_npi FROM eligible)
+GROUP BY i.prov_npi

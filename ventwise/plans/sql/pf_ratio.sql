@@ -1,0 +1,2 @@
+-- Reference result of pf_ratio, over the building blocks in reference_chain.sql.
+SELECT encounter_block, lab_collect_dttm, pf_ratio, peep FROM pf

@@ -1,0 +1,2 @@
+-- Reference result of predicted_body_weight, over the building blocks in reference_chain.sql.
+SELECT encounter_block, height_cm, sex_category, pbw_kg FROM pbw

@@ -1,0 +1,2 @@
+-- Reference result of provider_daily_pool, over the building blocks in reference_chain.sql.
+SELECT calendar_date, hospital_id, hospital_type, location_type, n_providers_that_day FROM pool

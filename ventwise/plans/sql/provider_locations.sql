@@ -1,0 +1,2 @@
+-- Reference result of provider_locations, over the building blocks in reference_chain.sql.
+SELECT hospitalization_id, recorded_dttm, prov_npi, hospital_id, hospital_type, location_type FROM prov_loc

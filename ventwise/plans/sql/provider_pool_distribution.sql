@@ -1,0 +1,2 @@
+-- Reference result of provider_pool_distribution, over the building blocks in reference_chain.sql.
+SELECT * FROM pool_stats

@@ -1,0 +1,3 @@
+-- Reference result of provider_roster, over the building blocks in reference_chain.sql.
+SELECT year, hospital_id, hospital_type, location_type, prov_npi_list, prov_npi_count FROM roster
+ORDER BY year NULLS LAST, hospital_id NULLS LAST, location_type NULLS LAST

@@ -1,0 +1,2 @@
+-- Reference result of provider_timestamps, over the building blocks in reference_chain.sql.
+SELECT hospitalization_id, recorded_dttm, prov_npi FROM prov_ts

@@ -1,0 +1,33 @@
+-- Reference result of qc_summary, over the building blocks in reference_chain.sql.
+SELECT metric, value FROM (
+    SELECT 0 AS i, 'n_hospitalizations' AS metric, n_hospitalizations::DOUBLE AS value FROM stitch_stats
+    UNION ALL SELECT 1, 'n_encounter_blocks', n_encounter_blocks::DOUBLE FROM stitch_stats
+    UNION ALL SELECT 2, 'n_hospitalizations_stitched', n_hospitalizations_stitched::DOUBLE FROM stitch_stats
+    UNION ALL SELECT 3, 'n_encounter_blocks_with_icu_imv', n::DOUBLE FROM attrition WHERE step = 'indexed'
+    UNION ALL SELECT 4, 'n_ecmo_onset_excluded', n::DOUBLE FROM attrition WHERE step = 'ecmo_onset_excluded'
+    UNION ALL SELECT 5, 'n_trach_onset_excluded', n::DOUBLE FROM attrition WHERE step = 'trach_onset_excluded'
+    UNION ALL SELECT 6, 'n_dni_excluded', n::DOUBLE FROM attrition WHERE step = 'dni_excluded'
+    UNION ALL SELECT 7, 'n_cardiac_arrest_excluded', n::DOUBLE FROM attrition WHERE step = 'cardiac_arrest_excluded'
+    UNION ALL SELECT 8, 'n_anoxic_injury_excluded', n::DOUBLE FROM attrition WHERE step = 'anoxic_injury_excluded'
+    UNION ALL SELECT 9, 'n_base_cohort_after_exclusions', n::DOUBLE FROM attrition WHERE step = 'final'
+    UNION ALL SELECT 10, 'n_resp_window_records', COUNT(*)::DOUBLE FROM resp_window
+    UNION ALL SELECT 11, 'vfd28_count', vfd28_count::DOUBLE FROM outcome_stats
+    UNION ALL SELECT 12, 'vfd28_mean', vfd28_mean FROM outcome_stats
+    UNION ALL SELECT 13, 'vfd28_std', vfd28_std FROM outcome_stats
+    UNION ALL SELECT 14, 'vfd28_min', vfd28_min FROM outcome_stats
+    UNION ALL SELECT 15, 'vfd28_25pct', vfd28_25pct FROM outcome_stats
+    UNION ALL SELECT 16, 'vfd28_50pct', vfd28_50pct FROM outcome_stats
+    UNION ALL SELECT 17, 'vfd28_75pct', vfd28_75pct FROM outcome_stats
+    UNION ALL SELECT 18, 'vfd28_max', vfd28_max FROM outcome_stats
+    UNION ALL SELECT 19, 'vfd28_prop_0', vfd28_prop_0 FROM outcome_stats
+    UNION ALL SELECT 20, 'vfd28_prop_28', vfd28_prop_28 FROM outcome_stats
+    UNION ALL SELECT 21, 'n_died_in_window', n_died_in_window::DOUBLE FROM outcome_stats
+    UNION ALL SELECT 22, 'n_liberation_confirmed', n_liberation_confirmed::DOUBLE FROM outcome_stats
+    UNION ALL SELECT 23, 'n_eligible_providers', COUNT(*)::DOUBLE FROM eligible
+    UNION ALL SELECT 24, 'n_provider_daily_rows', n_provider_daily_rows::DOUBLE FROM pool_stats
+    UNION ALL SELECT 25, 'providers_per_day_median', providers_per_day_median FROM pool_stats
+    UNION ALL SELECT 26, 'providers_per_day_25pct', providers_per_day_25pct FROM pool_stats
+    UNION ALL SELECT 27, 'providers_per_day_75pct', providers_per_day_75pct FROM pool_stats
+    UNION ALL SELECT 27 + d.day, 'at_risk_day_' || d.day, coalesce((SELECT COUNT(*) FROM daily x WHERE x.at_risk AND x.day = d.day), 0)::DOUBLE
+        FROM range(1, 29) AS d(day)
+) ORDER BY i

@@ -1,0 +1,2 @@
+-- Reference result of records_in_window, over the building blocks in reference_chain.sql.
+SELECT encounter_block, hospitalization_id, recorded_dttm, device_category, tracheostomy, state FROM resp_window

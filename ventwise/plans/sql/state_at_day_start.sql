@@ -1,0 +1,2 @@
+-- Reference result of state_at_day_start, over the building blocks in reference_chain.sql.
+SELECT encounter_block, day, state_at_day_start FROM spine_state

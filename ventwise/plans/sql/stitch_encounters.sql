@@ -1,0 +1,2 @@
+-- Reference result of stitch_encounters, over the building blocks in reference_chain.sql.
+SELECT hospitalization_id, encounter_block FROM encounter_map

@@ -1,0 +1,2 @@
+-- Reference result of stitch_summary, over the building blocks in reference_chain.sql.
+SELECT n_hospitalizations, n_encounter_blocks, n_hospitalizations_stitched FROM stitch_stats

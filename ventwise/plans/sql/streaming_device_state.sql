@@ -1,0 +1,6 @@
+-- Reference result of streaming_device_state, over the building blocks in reference_chain.sql.
+SELECT hospitalization_id, MAX(recorded_dttm) AS last_recorded_dttm,
+       CASE WHEN arg_max(state = 'ON', (recorded_dttm, state = 'ON')) THEN 'ON' ELSE 'OFF' END AS current_state,
+       COUNT(*) AS n_records, MAX(recorded_dttm) FILTER (WHERE state = 'ON') AS last_on_dttm
+FROM resp_state WHERE hospitalization_id IS NOT NULL AND recorded_dttm IS NOT NULL
+GROUP BY hospitalization_id

@@ -1,0 +1,9 @@
+-- Reference result of streaming_final_liberation, over the building blocks in reference_chain.sql.
+SELECT s.hospitalization_id,
+       MIN(r.recorded_dttm) FILTER (WHERE r.state = 'OFF' AND (s.last_on IS NULL OR r.recorded_dttm > s.last_on)) AS liberated_dttm,
+       MIN(r.recorded_dttm) FILTER (WHERE r.state = 'OFF' AND (s.last_on IS NULL OR r.recorded_dttm > s.last_on)) IS NOT NULL AS liberation_confirmed
+FROM (SELECT hospitalization_id, MAX(recorded_dttm) FILTER (WHERE state = 'ON') AS last_on
+      FROM resp_state WHERE recorded_dttm IS NOT NULL GROUP BY 1) s
+JOIN resp_state r USING (hospitalization_id)
+WHERE r.recorded_dttm IS NOT NULL
+GROUP BY s.hospitalization_id

@@ -1,0 +1,2 @@
+-- Reference result of trach_at_onset, over the building blocks in reference_chain.sql.
+SELECT encounter_block FROM trach_x

@@ -1,0 +1,2 @@
+-- Reference result of validate_tables, over the building blocks in reference_chain.sql.
+SELECT NULL::VARCHAR AS table_name, NULL::VARCHAR AS problem, NULL::VARCHAR AS column_name WHERE false

@@ -1,0 +1,2 @@
+-- Reference result of ventilator_free_days, over the building blocks in reference_chain.sql.
+SELECT encounter_block, vfd28 FROM cohort

@@ -1,0 +1,2 @@
+-- Reference result of ventilator_settings, over the building blocks in reference_chain.sql.
+SELECT encounter_block, recorded_dttm, fio2_set, peep, tidal_volume FROM settings

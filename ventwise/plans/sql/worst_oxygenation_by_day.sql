@@ -1,0 +1,2 @@
+-- Reference result of worst_oxygenation_by_day, over the building blocks in reference_chain.sql.
+SELECT encounter_block, day, worst_pf, peep_at_worst_pf FROM worst_pf

@@ -163,20 +163,27 @@ def load_tables(
 ) -> dict[str, DataFrame]:
     """Lazily load and type the requested tables (all eleven by default).
 
-    With ``validate`` the pre-flight check runs first and raises once with
-    every problem.
+    With ``validate`` every table is checked for presence and required columns
+    before anything is returned, and a single error lists all problems.
     """
     source = TableSource(directory, file_type, tz)
-    wanted = list(tables or TABLES)
-    if validate:
-        require_valid(spark, source, wanted)
-    out = {}
-    for table in wanted:
+    raw: dict[str, DataFrame] = {}
+    problems: list[tuple] = []
+    for table in list(tables or TABLES):
         path = source.locate(spark, table)
         if path is None:
-            raise TableValidationError(f"{table}: missing_table")
-        out[table] = typed(source.read_raw(spark, path), table, tz)
-    return out
+            problems.append((table, "missing_table", None))
+            continue
+        raw[table] = source.read_raw(spark, path)
+        present = set(raw[table].columns)
+        problems.extend((table, "missing_column", c) for c in TABLES[table] if c not in present)
+    if problems and validate:
+        lines = [f"{t}: {p}" + (f" {c}" if c else "") for t, p, c in problems]
+        raise TableValidationError("input tables failed the pre-flight check:\n  " + "\n  ".join(lines))
+    missing = [t for t, p, _ in problems if p == "missing_table"]
+    if missing:
+        raise TableValidationError("missing tables: " + ", ".join(missing))
+    return {t: typed(df, t, tz) for t, df in raw.items()}
 
 
 def scan_parquet(spark: SparkSession, directory: str, table: str, tz: str = "UTC") -> DataFrame:
