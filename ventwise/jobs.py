@@ -17,7 +17,7 @@ from ventwise.plans import indicators as I
 from ventwise.plans import landmarks as L
 from ventwise.plans import providers as P
 from ventwise.plans import reports as R
-from ventwise.plans.study import Study, StudyParams
+from ventwise.plans.study import Study, StudyParams, shared_folder
 from ventwise.sources import sinks
 from ventwise.sources.schemas import TABLES
 from ventwise.sources.tables import TableSource, load_tables, validate_tables as _validate
@@ -30,7 +30,7 @@ def study(spark: SparkSession, data_dir: str, params: StudyParams | None = None,
 
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by the session's checkpoint setting."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    d = shared_folder(spark)
     if not d:
         raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
     return d

@@ -5,18 +5,25 @@ intermediate is built once per study, so a branch that reuses the cohort or
 the landmark table shares one plan node (and, for identical sub-plans, one
 shuffle through Spark's exchange reuse).
 
-Intermediates that many later steps read (stay-to-encounter mapping, cohort,
-landmark days) can be cut from their lineage: when the session names a
-checkpoint folder (``spark.checkpoint.dir`` / ``SparkContext.setCheckpointDir``)
-they are written there with a reliable ``checkpoint``, which also survives the
-loss of executors.  Without a checkpoint folder plans stay lazy.
+Intermediates that many later steps read (stay-to-encounter mapping, index
+events, cohort, landmark days, located provider records) are cut from their
+lineage.  When the session names a shared checkpoint folder
+(``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``) each is written
+there once as a Parquet table and read back: later steps then read a small
+table with known size instead of re-running the whole chain, and the result
+survives the loss of executors.  (A reliable RDD ``checkpoint`` would compute
+each plan twice, once for the action and once for the checkpoint file.)
+Without a folder the intermediates are persisted to executor memory and disk,
+which keeps their lineage for recovery.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ventwise.functions.support import NIV_DEVICES, OFF_SUPPORT_DEVICES
@@ -52,17 +59,29 @@ class StudyParams:
             raise ValueError("horizon_days must be at least 1")
 
 
-# Intermediates worth materializing when a checkpoint folder is available.
+# Intermediates read by several later steps; each is computed once per study.
 MATERIALIZED = frozenset({"encounter_map", "first_icu_ventilation", "cohort_core", "cohort", "daily_landmarks",
-                          "provider_locations"})
+                          "eligible_provider_records", "provider_locations"})
+
+
+def shared_folder(spark: SparkSession) -> str | None:
+    """The cluster-wide folder the session names for checkpoints, if any."""
+    folder = spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
 @dataclass
 class Study:
     tables: dict[str, DataFrame]
     params: StudyParams = field(default_factory=StudyParams)
-    checkpoint: bool | None = None   # None: checkpoint when the session has a folder
+    # None: write reused intermediates to the shared folder when the session has one, else persist them;
+    # True: require the shared folder; False: keep every plan lazy (small inputs and plan inspection only).
+    checkpoint: bool | None = None
     _memo: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _run_dir: str | None = field(default=None, repr=False)
+    _persisted: list[DataFrame] = field(default_factory=list, repr=False)
 
     @classmethod
     def from_directory(cls, spark: SparkSession, directory: str, file_type: str = "parquet",
@@ -81,15 +100,47 @@ class Study:
     def table(self, name: str) -> DataFrame:
         return self.tables[name]
 
-    def _checkpointing(self) -> bool:
-        if self.checkpoint is not None:
-            return self.checkpoint
-        return self.spark.sparkContext.getCheckpointDir() is not None
+    def _materialize(self, name: str, df: DataFrame) -> DataFrame:
+        if self.checkpoint is False:
+            return df
+        folder = shared_folder(self.spark)
+        if folder is None:
+            if self.checkpoint:
+                raise RuntimeError("checkpoint=True needs spark.checkpoint.dir set to a shared folder")
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._persisted.append(df)
+            return df
+        if self._run_dir is None:
+            self._run_dir = f"{folder.rstrip('/')}/study-{uuid.uuid4().hex}"
+        path = f"{self._run_dir}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     def memo(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._memo:
             df = build()
-            if name in MATERIALIZED and self._checkpointing():
-                df = df.checkpoint(eager=True)
+            if name in MATERIALIZED:
+                df = self._materialize(name, df)
             self._memo[name] = df
         return self._memo[name]
+
+    @property
+    def run_dir(self) -> str | None:
+        """Folder holding this study's written intermediates (None until one is written)."""
+        return self._run_dir
+
+    def release(self) -> None:
+        """Drop persisted intermediates and delete the folder of tables this study wrote.
+
+        Only the study's own run folder is removed; DataFrames derived from it
+        must not be used afterwards.
+        """
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
+        if self._run_dir is not None:
+            jvm = self.spark.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(self._run_dir)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._run_dir = None
+        self._memo.clear()
