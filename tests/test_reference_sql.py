@@ -1,0 +1,58 @@
+"""Spark results against the independent DuckDB reference SQL, on the small and the odd table sets.
+
+The odd set holds NULLs, exact repeats and repeated keys.  One study per
+table set is shared by all queries, so intermediates are computed once.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from oracle import compare, duck_connection
+from ventwise.plans import cohort as C
+from ventwise.plans import indicators as I
+from ventwise.plans import landmarks as L
+from ventwise.plans import providers as P
+from ventwise.plans import reports as R
+from ventwise.plans.study import Study
+
+QUERIES = {
+    "stitch_encounters": C.stitch_encounters,
+    "encounter_rollup": C.encounter_rollup,
+    "first_icu_ventilation": C.first_icu_ventilation,
+    "excluded_encounters": C.excluded_encounters,
+    "cohort_attrition": C.cohort_attrition,
+    "cohort_outcomes": C.cohort_outcomes,
+    "records_in_window": C.records_in_window,
+    "device_location_asof": R.device_location_asof,
+    "initiating_provider": P.initiating_provider,
+    "provider_locations": P.provider_locations,
+    "provider_roster": P.provider_roster,
+    "provider_daily_pool": P.provider_daily_pool,
+    "daily_landmarks": L.daily_landmarks,
+    "daily_summary": L.daily_summary,
+    "pf_ratio": I.pf_ratio,
+    "worst_oxygenation_by_day": I.worst_oxygenation_by_day,
+    "latest_tidal_volume_by_day": I.latest_tidal_volume_by_day,
+    "labs_by_landmark_day": I.labs_by_landmark_day,
+    "ebp_indicators": I.ebp_indicators,
+    "qc_summary": R.qc_summary,
+}
+
+_studies: dict[str, Study] = {}
+
+
+def _study(spark, folder: str) -> Study:
+    if folder not in _studies:
+        _studies[folder] = Study.from_directory(spark, folder)
+    return _studies[folder]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", list(QUERIES))
+def test_matches_reference_sql(spark, data_dir, table_set, name):
+    folder = os.path.join(data_dir, table_set)
+    ok, msg = compare(QUERIES[name](_study(spark, folder)), duck_connection(folder), name)
+    assert ok, msg

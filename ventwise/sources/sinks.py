@@ -32,8 +32,10 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """One headed CSV output folder, replacing any earlier one."""
-    _csv_ready(df).write.mode("overwrite").option("header", True) \
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
+    # Spark's CSV writer trims white space by default; category text keeps it.
+    (_csv_ready(df).write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 
 def tiered_outputs(st: Study) -> list[tuple[str, str, DataFrame]]:

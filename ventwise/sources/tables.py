@@ -124,6 +124,9 @@ def _cast(c: Column, source_type: DataType, target: DataType, table: str, name:
             return _timestamp_from_text(c, tz)
         if isinstance(target, IntegerType):
             return c.try_cast("double").cast("int")
+        if isinstance(target, DoubleType):
+            v = c.try_cast("double")
+            return F.when(F.isnan(v), F.lit(None)).otherwise(v)
         return c.try_cast(target)
     if isinstance(target, DoubleType) and isinstance(source_type, (DoubleType, FloatType)):
         # NaN becomes NULL so that comparisons and fallbacks treat it as missing.
