@@ -49,12 +49,15 @@ def asof_lookup(
     right_cols: Sequence[str],
     tie_cols: Sequence[str] | None = None,
     bucket_hours: float = 24.0,
+    probes_distinct: bool = False,
 ) -> DataFrame:
     """Latest right row per distinct ``(on..., probe_ts)`` of ``probes``.
 
     Returns ``on`` columns, ``probe_ts`` and a struct column ``__asof_match``
     holding ``right_cols`` (NULL when nothing matches).  Probe rows with a NULL
     key or time are dropped; right rows with a NULL key or time never match.
+    Pass ``probes_distinct=True`` when the probe pairs are already unique, to
+    skip the de-duplicating shuffle.
     """
     keys = _as_list(on)
     right_cols = list(right_cols)
@@ -65,12 +68,10 @@ def asof_lookup(
 
     not_null = lambda cols: F.lit(True) if not cols else F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols))
 
-    p = (
-        probes.where(not_null(keys + [probe_ts]))
-        .select(*keys, F.col(probe_ts).alias("__ts"))
-        .distinct()
-        .withColumn("__b", floor_div(us("__ts"), width))
-    )
+    p = probes.where(not_null(keys + [probe_ts])).select(*keys, F.col(probe_ts).alias("__ts"))
+    if not probes_distinct:
+        p = p.distinct()
+    p = p.withColumn("__b", floor_div(us("__ts"), width))
     r = (
         right.where(not_null(keys + [right_ts]))
         .select(*keys, F.col(right_ts).alias("__ts"), *right_cols)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ventwise.functions.support import ON
 from ventwise.functions.time import local_date, local_year
-from ventwise.operators.asof import asof_join
+from ventwise.operators.asof import asof_lookup
 from ventwise.operators.intervals import day_spine as expand_days
 from ventwise.plans.cohort import LOCATION_COLS, adt_by_encounter, cohort, records_in_window
 from ventwise.plans.providers import (
@@ -35,37 +35,49 @@ def day_spine(st: Study) -> DataFrame:
         cohort(st).select("encounter_block", "mv_start_dttm"), "mv_start_dttm", st.params.horizon_days))
 
 
-def _with_state(st: Study, spine: DataFrame) -> DataFrame:
+def _probes(st: Study) -> DataFrame:
+    """The distinct landmark instants ``(encounter_block, day_start_dttm)``."""
+    return day_spine(st).select("encounter_block", "day_start_dttm")
+
+
+# Each lookup runs on the bare landmark instants and returns one row per instant,
+# so the landmark table joins the three lookups side by side on the same key.
+KEY = ["encounter_block", "day_start_dttm"]
+
+
+def _state_lookup(st: Study) -> DataFrame:
     rec = records_in_window(st).select("encounter_block", "recorded_dttm", (F.col("state") == ON).alias("is_on"))
-    out = asof_join(spine, rec, "encounter_block", "day_start_dttm", "recorded_dttm", ["is_on"],
-                    tie_cols=["is_on"], bucket_hours=st.params.asof_bucket_h)
-    return out.withColumn("state_at_day_start", F.when(F.coalesce("is_on", F.lit(True)), F.lit("ON")).otherwise("OFF")) \
-        .drop("is_on")
+    m = asof_lookup(_probes(st), rec, "encounter_block", "day_start_dttm", "recorded_dttm", ["is_on"],
+                    tie_cols=["is_on"], bucket_hours=st.params.asof_bucket_h, probes_distinct=True)
+    on = F.coalesce(F.col("__asof_match.is_on"), F.lit(True))
+    return m.select(*KEY, F.when(on, F.lit("ON")).otherwise(F.lit("OFF")).alias("state_at_day_start"))
 
 
-def _with_location(st: Study, spine: DataFrame) -> DataFrame:
-    return asof_join(spine, adt_by_encounter(st), "encounter_block", "day_start_dttm", "in_dttm", LOCATION_COLS,
-                     bucket_hours=st.params.asof_bucket_h)
+def _location_lookup(st: Study) -> DataFrame:
+    m = asof_lookup(_probes(st), adt_by_encounter(st), "encounter_block", "day_start_dttm", "in_dttm",
+                    LOCATION_COLS, bucket_hours=st.params.asof_bucket_h, probes_distinct=True)
+    return m.select(*KEY, *[F.col(f"__asof_match.{c}").alias(c) for c in LOCATION_COLS])
 
 
-def _with_provider(st: Study, spine: DataFrame) -> DataFrame:
+def _provider_lookup(st: Study) -> DataFrame:
     rec = eligible_provider_records(st).where(F.col("encounter_block").isNotNull()) \
         .select("encounter_block", "recorded_dttm", "prov_npi")
-    return asof_join(spine, rec, "encounter_block", "day_start_dttm", "recorded_dttm", ["prov_npi"],
-                     bucket_hours=st.params.asof_bucket_h)
+    m = asof_lookup(_probes(st), rec, "encounter_block", "day_start_dttm", "recorded_dttm", ["prov_npi"],
+                    bucket_hours=st.params.asof_bucket_h, probes_distinct=True)
+    return m.select(*KEY, F.col("__asof_match.prov_npi").alias("prov_npi"))
 
 
 def state_at_day_start(st: Study) -> DataFrame:
-    return _with_state(st, day_spine(st)).select("encounter_block", "day", "state_at_day_start")
+    return day_spine(st).join(_state_lookup(st), KEY, "left").select("encounter_block", "day", "state_at_day_start")
 
 
 def landmark_location(st: Study) -> DataFrame:
-    return _with_location(st, day_spine(st)).select("encounter_block", "day", "hospital_id", "hospital_type",
-                                                    "location_type", "location_category")
+    return day_spine(st).join(_location_lookup(st), KEY, "left").select(
+        "encounter_block", "day", "hospital_id", "hospital_type", "location_type", "location_category")
 
 
 def landmark_provider(st: Study) -> DataFrame:
-    return _with_provider(st, day_spine(st)).select("encounter_block", "day", "prov_npi")
+    return day_spine(st).join(_provider_lookup(st), KEY, "left").select("encounter_block", "day", "prov_npi")
 
 
 def _roster_sizes(st: Study) -> DataFrame:
@@ -110,23 +122,22 @@ def daily_landmarks(st: Study) -> DataFrame:
             cohort(st).select("encounter_block", "patient_id", "mv_start_dttm", "vfd28", "death_day",
                               "last_trackable_day"),
             "mv_start_dttm", p.horizon_days)
-        df = _with_provider(st, _with_location(st, _with_state(st, spine)))
-        df = (
-            df.withColumn("icu_stratum", stratum())
-            .withColumn("index_year", local_year("mv_start_dttm", p.tz))
-            .withColumn("is_alive", F.col("death_day").isNull() | (F.col("day") <= F.col("death_day")))
-            .withColumn("not_discharged", F.col("day") <= F.col("last_trackable_day"))
-            .withColumn("still_on_vent", F.col("state_at_day_start") == F.lit(ON))
-            .withColumn("still_in_unit", F.col("location_type").isNotNull()
-                        & (F.col("hospital_id") != F.lit(MISSING_HOSPITAL)))
-            .withColumn("has_provider", F.col("prov_npi").isNotNull())
-            .withColumn("at_risk", F.coalesce(F.col("is_alive"), F.lit(False))
-                        & F.coalesce(F.col("not_discharged"), F.lit(False))
-                        & F.coalesce(F.col("still_on_vent"), F.lit(False))
-                        & F.coalesce(F.col("still_in_unit"), F.lit(False))
-                        & F.coalesce(F.col("has_provider"), F.lit(False)))
-            .withColumn("calendar_date", local_date("day_start_dttm", p.tz))
-        )
+        df = (spine.join(_state_lookup(st), KEY, "left").join(_location_lookup(st), KEY, "left")
+              .join(_provider_lookup(st), KEY, "left"))
+        is_alive = F.col("death_day").isNull() | (F.col("day") <= F.col("death_day"))
+        not_discharged = F.col("day") <= F.col("last_trackable_day")
+        still_on_vent = F.col("state_at_day_start") == F.lit(ON)
+        still_in_unit = F.col("location_type").isNotNull() & (F.col("hospital_id") != F.lit(MISSING_HOSPITAL))
+        has_provider = F.col("prov_npi").isNotNull()
+        flags = [is_alive, not_discharged, still_on_vent, still_in_unit, has_provider]
+        at_risk = F.coalesce(flags[0], F.lit(False))
+        for f in flags[1:]:
+            at_risk = at_risk & F.coalesce(f, F.lit(False))
+        df = df.select(
+            "*", stratum().alias("icu_stratum"), local_year("mv_start_dttm", p.tz).alias("index_year"),
+            is_alive.alias("is_alive"), not_discharged.alias("not_discharged"), still_on_vent.alias("still_on_vent"),
+            still_in_unit.alias("still_in_unit"), has_provider.alias("has_provider"), at_risk.alias("at_risk"),
+            local_date("day_start_dttm", p.tz).alias("calendar_date"))
         return _attach_pool(st, _attach_roster(st, df)).select(*DAILY_COLUMNS)
     return st.memo("daily_landmarks", build)
 
