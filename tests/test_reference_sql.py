@@ -39,6 +39,7 @@ QUERIES = {
     "labs_by_landmark_day": I.labs_by_landmark_day,
     "ebp_indicators": I.ebp_indicators,
     "qc_summary": R.qc_summary,
+    "outcomes_by_site_year": R.outcomes_by_site_year,
 }
 
 _studies: dict[str, Study] = {}

@@ -184,6 +184,10 @@ def provider_pool_distribution(spark, data_dir, params=None):
     return P.provider_pool_distribution(study(spark, data_dir, params))
 
 
+def outcomes_by_site_year(spark, data_dir, params=None):
+    return R.outcomes_by_site_year(study(spark, data_dir, params))
+
+
 def outcomes_by_initiating_provider(spark, data_dir, params=None):
     return R.outcomes_by_initiating_provider(study(spark, data_dir, params))
 

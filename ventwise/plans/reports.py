@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ventwise.functions.time import local_date, local_hour, local_year
-from ventwise.operators.asof import asof_join
+from ventwise.operators.asof import asof_join, asof_lookup
 from ventwise.plans.cohort import (
     LOCATION_COLS,
+    adt_by_encounter,
     cohort,
     cohort_attrition,
     outcome_distribution,
@@ -109,3 +110,32 @@ def localized_calendar_fields(st: Study) -> DataFrame:
         local_date("recorded_dttm", tz).alias("local_date"),
         local_year("recorded_dttm", tz).alias("local_year"),
         local_hour("recorded_dttm", tz).alias("local_hour"))
+
+
+def outcomes_by_site_year(st: Study) -> DataFrame:
+    """Cohort outcomes per index year and the hospital where ventilation started.
+
+    The hospital is the location in force at ventilation start (latest
+    location entry of any stay of the encounter at or before it); encounters
+    with no earlier entry form a NULL-hospital group.  Counts below the
+    small-cell threshold are flagged, not masked.
+    """
+    c = cohort(st).select("encounter_block", "mv_start_dttm", "vfd28", "died_in_window", "liberation_confirmed")
+    site = asof_lookup(c, adt_by_encounter(st), "encounter_block", "mv_start_dttm", "in_dttm", LOCATION_COLS,
+                       bucket_hours=st.params.asof_bucket_h, probes_distinct=True) \
+        .select("encounter_block", F.col("__asof_match.hospital_id").alias("hospital_id"))
+    v = F.col("vfd28").cast("double")
+    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return (
+        c.join(site, "encounter_block", "left")
+        .groupBy(local_year("mv_start_dttm", st.params.tz).alias("year"), "hospital_id")
+        .agg(F.count("*").cast("long").alias("n_encounters"),
+             F.count(F.when(F.col("died_in_window"), 1)).cast("long").alias("n_died_in_window"),
+             F.count(F.when(F.col("liberation_confirmed"), 1)).cast("long").alias("n_liberation_confirmed"),
+             F.avg(v).alias("vfd28_mean"), F.stddev_samp(v).alias("vfd28_sd"), q.alias("__q"))
+        .select("year", "hospital_id", "n_encounters", "n_died_in_window", "n_liberation_confirmed",
+                "vfd28_mean", "vfd28_sd", F.col("__q")[0].alias("vfd28_q1"), F.col("__q")[1].alias("vfd28_median"),
+                F.col("__q")[2].alias("vfd28_q3"),
+                (F.col("n_encounters") < st.params.small_cell).alias("suppressed_lt10"))
+        .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("hospital_id"))
+    )

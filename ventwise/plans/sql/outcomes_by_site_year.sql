@@ -1,0 +1,11 @@
+-- Reference result of outcomes_by_site_year, over the building blocks in reference_chain.sql.
+SELECT year(c.mv_start_dttm)::INT AS year, a.hospital_id, COUNT(*) AS n_encounters,
+       COUNT(*) FILTER (WHERE c.died_in_window) AS n_died_in_window,
+       COUNT(*) FILTER (WHERE c.liberation_confirmed) AS n_liberation_confirmed,
+       AVG(c.vfd28::DOUBLE) AS vfd28_mean, stddev_samp(c.vfd28::DOUBLE) AS vfd28_sd,
+       quantile_cont(c.vfd28::DOUBLE, 0.25) AS vfd28_q1, quantile_cont(c.vfd28::DOUBLE, 0.5) AS vfd28_median,
+       quantile_cont(c.vfd28::DOUBLE, 0.75) AS vfd28_q3, COUNT(*) < 10 AS suppressed_lt10
+FROM cohort c ASOF LEFT JOIN adt_block_one a
+  ON c.encounter_block = a.encounter_block AND c.mv_start_dttm >= a.in_dttm
+GROUP BY 1, 2
+ORDER BY year NULLS LAST, hospital_id NULLS LAST
