@@ -127,8 +127,8 @@ def test_link_intervals_hand_cases(spark):
         ("t1", "t1"), ("t2", "t1"), ("t3", "t1"), ("t4", "t4"), ("t5", "t5")]
 
 
-@pytest.mark.parametrize("seed", [5, 6])
-def test_link_intervals_matches_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,bucket_h", [(5, 720.0), (6, 720.0), (8, 1.0), (9, 24.0)])
+def test_link_intervals_matches_brute_force(spark, seed, bucket_h):
     rng = random.Random(seed)
     stays = []
     for p in range(15):
@@ -138,7 +138,8 @@ def test_link_intervals_matches_brute_force(spark, seed):
             end = None if rng.random() < 0.15 else t + dt.timedelta(hours=rng.randint(1, 72))
             stays.append((f"p{p}", f"p{p}s{s}", t, end))
     schema = "pid string, sid string, start timestamp, end timestamp"
-    got = link_intervals(spark.createDataFrame(stays, schema), "pid", "sid", "start", "end", 6.0, "g")
+    got = link_intervals(spark.createDataFrame(stays, schema), "pid", "sid", "start", "end", 6.0, "g",
+                         bucket_hours=bucket_h)
     assert sorted((r.sid, r.g) for r in got.collect()) == brute_links(stays, 6.0)
 
 

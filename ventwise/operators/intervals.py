@@ -16,6 +16,7 @@ def link_intervals(
     end_col: str,
     gap_hours: float,
     group_col: str = "group_id",
+    bucket_hours: float = 24.0 * 30,
 ) -> DataFrame:
     """Chain each entity's intervals whose start is within ``gap_hours`` of an earlier end.
 
@@ -24,20 +25,43 @@ def link_intervals(
     elapsed hours after the latest non-NULL end of all earlier intervals of the
     entity, so overlapping and nested intervals link and links are
     transitive.  The group id is the id of the group's first interval.  Returns
-    ``(id_col, group_col)``.  One window per entity: the number of stays of one
-    patient stays small, so this partitioning is safe.
+    ``(id_col, group_col)``.
+
+    No window spans all intervals of one entity, so an entity with a huge
+    number of intervals does not land in one task: windows run per
+    ``(entity, start bucket)``, and what earlier buckets contribute (their
+    latest end and their last group start) is carried forward through one
+    summary row per entity and bucket.
     """
-    order = Window.partitionBy(partition_col).orderBy(F.col(start_col), F.col(id_col))
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_end = F.max(us(end_col)).over(before)
-    starts_group = prev_end.isNull() | ((us(start_col) - prev_end) > F.lit(int(gap_hours * HOUR_US)))
-    return (
-        df.select(partition_col, id_col, start_col, end_col)
-        .withColumn("__new", starts_group)
-        .withColumn(group_col, F.last(F.when(F.col("__new"), F.col(id_col)), ignorenulls=True).over(running))
-        .select(id_col, group_col)
+    width = int(bucket_hours * HOUR_US)
+    gap = F.lit(int(gap_hours * HOUR_US))
+    keys = [partition_col, "__b"]
+    rows = df.select(partition_col, id_col, us(start_col).alias("__s"), us(end_col).alias("__e")) \
+        .withColumn("__b", floor_div(F.col("__s"), width))
+
+    # Latest end of all intervals in earlier buckets of the same entity.
+    per_bucket_end = rows.groupBy(*keys).agg(F.max("__e").alias("__bucket_end"))
+    earlier = Window.partitionBy(partition_col).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carried_end = per_bucket_end.select(*keys, F.max("__bucket_end").over(earlier).alias("__carry_end"))
+
+    in_bucket = Window.partitionBy(*keys).orderBy("__s", id_col)
+    prev_end = F.greatest(F.max("__e").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+                          F.col("__carry_end"))
+    flagged = rows.join(carried_end, keys, "left").withColumn(
+        "__new", prev_end.isNull() | ((F.col("__s") - prev_end) > gap))
+    flagged = flagged.withColumn(
+        "__local", F.last(F.when(F.col("__new"), F.col(id_col)), ignorenulls=True)
+        .over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    # Id of the last group start in earlier buckets, for intervals whose group began before their bucket.
+    last_start = flagged.where(F.col("__new")).groupBy(*keys).agg(
+        F.max_by(F.col(id_col), F.struct("__s", id_col)).alias("__bucket_start"))
+    carried_id = (
+        per_bucket_end.select(*keys).join(last_start, keys, "left")
+        .select(*keys, F.last("__bucket_start", ignorenulls=True).over(earlier).alias("__carry_id"))
     )
+    return flagged.join(carried_id, keys, "left").select(
+        id_col, F.coalesce("__local", "__carry_id").alias(group_col))
 
 
 def day_spine(anchors: DataFrame, anchor_col: str, horizon: int, day_col: str = "day",
