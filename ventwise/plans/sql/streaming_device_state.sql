@@ -1,6 +1,11 @@
 -- Reference result of streaming_device_state, over the building blocks in reference_chain.sql.
-SELECT hospitalization_id, MAX(recorded_dttm) AS last_recorded_dttm,
-       CASE WHEN arg_max(state = 'ON', (recorded_dttm, state = 'ON')) THEN 'ON' ELSE 'OFF' END AS current_state,
-       COUNT(*) AS n_records, MAX(recorded_dttm) FILTER (WHERE state = 'ON') AS last_on_dttm
-FROM resp_state WHERE hospitalization_id IS NOT NULL AND recorded_dttm IS NOT NULL
-GROUP BY hospitalization_id
+SELECT r.hospitalization_id, m.last_recorded_dttm,
+       CASE WHEN bool_or(r.state = 'ON' AND r.recorded_dttm = m.last_recorded_dttm) THEN 'ON' ELSE 'OFF' END
+           AS current_state,
+       COUNT(*) AS n_records,
+       MAX(r.recorded_dttm) FILTER (WHERE r.state = 'ON') AS last_on_dttm
+FROM resp_state r
+JOIN (SELECT hospitalization_id, MAX(recorded_dttm) AS last_recorded_dttm
+      FROM resp_state WHERE recorded_dttm IS NOT NULL GROUP BY 1) m USING (hospitalization_id)
+WHERE r.recorded_dttm IS NOT NULL
+GROUP BY r.hospitalization_id, m.last_recorded_dttm
