@@ -23,7 +23,7 @@ from ventwise.plans.providers import (
     MISSING_HOSPITAL,
     eligible_provider_records,
     provider_daily_pool,
-    provider_roster,
+    roster_groups,
     stratum,
 )
 from ventwise.plans.study import Study
@@ -82,7 +82,7 @@ def landmark_provider(st: Study) -> DataFrame:
 
 def _roster_sizes(st: Study) -> DataFrame:
     # One row per join key, so attaching it can never duplicate a landmark day.
-    return provider_roster(st).groupBy(F.col("year").alias("r_year"), F.col("hospital_id").alias("r_hospital"),
+    return roster_groups(st).groupBy(F.col("year").alias("r_year"), F.col("hospital_id").alias("r_hospital"),
                                        F.col("location_type").alias("r_stratum")) \
         .agg(F.max("prov_npi_count").alias("n_eligible_providers"))
 

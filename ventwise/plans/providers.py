@@ -88,8 +88,8 @@ def provider_locations(st: Study) -> DataFrame:
     return st.memo("provider_locations", build)
 
 
-def provider_roster(st: Study) -> DataFrame:
-    """Distinct eligible providers per record year, hospital and stratum, ordered with NULLs last."""
+def roster_groups(st: Study) -> DataFrame:
+    """Distinct eligible providers per record year, hospital and stratum (unordered)."""
     def build():
         distinct = (
             provider_locations(st)
@@ -101,9 +101,14 @@ def provider_roster(st: Study) -> DataFrame:
             distinct.groupBy("year", "hospital_id", "hospital_type", "location_type")
             .agg(F.sort_array(F.collect_list("prov_npi")).alias("prov_npi_list"),
                  F.count("*").cast("long").alias("prov_npi_count"))
-            .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("hospital_id"), F.asc_nulls_last("location_type"))
         )
-    return st.memo("provider_roster", build)
+    return st.memo("roster_groups", build)
+
+
+def provider_roster(st: Study) -> DataFrame:
+    """The roster ordered by year, hospital and unit, NULLs last, as it is published."""
+    return roster_groups(st).orderBy(
+        F.asc_nulls_last("year"), F.asc_nulls_last("hospital_id"), F.asc_nulls_last("location_type"))
 
 
 def approx_provider_roster_counts(st: Study) -> DataFrame:
