@@ -142,3 +142,31 @@ def test_plans_stay_on_the_jvm_and_avoid_pair_explosions(spark, data_dir):
         plan = df._jdf.queryExecution().executedPlan().toString()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan
+
+
+def test_late_records_move_and_cancel_liberation(spark):
+    import time
+    folder = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    batches = [
+        [resp("s", 0, "imv"), resp("s", 10, "room air"), resp("s", 20, "room air")],   # liberated at 10
+        [resp("s", 15, "imv")],                                                        # late ON: moves to 20
+        [resp("s", 25, "cpap")],                                                       # ON after: cancelled
+        [resp("s", 30, "nasal cannula"), resp("s", 27, "face mask")],                  # liberated again at 27
+        [resp("s", 27, "imv")],                                                        # ON wins the tie: 30
+    ]
+    expected = [hours(10), hours(20), None, hours(27), hours(30)]
+    for i, rows in enumerate(batches):
+        table(spark, "respiratory_support", rows).coalesce(1).write.parquet(f"{folder}/part={i}")
+        time.sleep(1.1)   # distinct modification times keep the arrival order
+    work = tempfile.mkdtemp(prefix="work-", dir="/tmp")
+    got = final_liberation_stream(spark, folder, work, max_files_per_trigger=1).collect()
+    assert [(r.hospitalization_id, r.liberated_dttm) for r in got] == [("s", expected[-1])]
+    # replay the same arrivals one prefix at a time to check each intermediate answer
+    for n in range(1, len(batches) + 1):
+        sub = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+        for i, rows in enumerate(batches[:n]):
+            table(spark, "respiratory_support", rows).coalesce(1).write.parquet(f"{sub}/part={i}")
+            time.sleep(1.1)
+        r = final_liberation_stream(spark, sub, tempfile.mkdtemp(prefix="work-", dir="/tmp"),
+                                    max_files_per_trigger=1).collect()[0]
+        assert r.liberated_dttm == expected[n - 1], n

@@ -6,14 +6,17 @@ Every part of it merges across micro-batches, so late records with older
 times are folded in correctly; no watermark is set, because a late record
 must never be dropped.  State is one small row per stay.
 
-``final_liberation_stream`` needs the earliest OFF time after the last ON
-time, which cannot be kept exactly in bounded per-stay state: a late ON record
-can move the answer to any later OFF record.  Each micro-batch therefore
-appends its rows to a history table, recomputes the liberation of only the
-stays it touched from their full history with the two-pass aggregate of
-:func:`ventwise.operators.runs.final_run_start`, and writes a new version of
-the result table (untouched stays carried over).  Replaying a batch after a
-failure appends duplicates, which cannot change a minimum or maximum.
+``final_liberation_stream`` keeps per stay the latest ON time and the
+liberation (earliest OFF time after it).  Most micro-batches update that
+state from their own rows alone: without a newer ON record the liberation can
+only move earlier, to a new OFF record after the last ON.  Only when a new ON
+record lands at or after the current liberation (a reintubation) does the
+answer depend on older OFF records; then, and only for those stays, the
+append-only history of (stay, time, on/off) rows is read from that ON time
+on.  Each batch writes a new version of the per-stay state (untouched stays
+carried over).  Replaying a batch after a failure appends duplicates to the
+history and recomputes the same state, since only minima and maxima are
+kept.
 
 Results live in tables under a working folder that must be shared by the
 cluster (for instance the session's checkpoint folder).
@@ -29,7 +32,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ventwise.functions.support import NIV_DEVICES, OFF_SUPPORT_DEVICES, ON, support_state
-from ventwise.operators.runs import final_run_start
 from ventwise.sources.schemas import TABLES
 from ventwise.sources.tables import typed
 
@@ -118,17 +120,40 @@ def final_liberation_stream(spark: SparkSession, source_path: str, work_dir: str
     run = _run_dir(work_dir, "final-liberation")
     history, results = f"{run}/history", f"{run}/result"
     rows = _tagged(read_stream(spark, source_path, max_files_per_trigger), off_devices, niv_devices)
+    sid, ts = "hospitalization_id", "recorded_dttm"
+    state_schema = "hospitalization_id string, last_on_dttm timestamp, liberated_dttm timestamp"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(history)
-        touched = batch.select("hospitalization_id").distinct()
-        past = spark.read.parquet(history).join(touched, "hospitalization_id", "left_semi")
-        fresh = touched.join(
-            final_run_start(past, "hospitalization_id", "recorded_dttm", ~F.col("is_on"), "liberated_dttm"),
-            "hospitalization_id", "left")
         previous = _latest_version(spark, results)
+        prev = (spark.read.parquet(previous) if previous is not None
+                else spark.createDataFrame([], state_schema))
+        prev = prev.select(sid, F.col("last_on_dttm").alias("__prev_on"), F.col("liberated_dttm").alias("__prev_lib"))
+        touched = (
+            batch.groupBy(sid).agg(F.max(F.when(F.col("is_on"), F.col(ts))).alias("__batch_on"))
+            .join(prev, sid, "left")
+            .withColumn("__on", F.greatest("__prev_on", "__batch_on"))
+        )
+        after_on = F.col("__on").isNull() | (F.col(ts) > F.col("__on"))
+        batch_off = (
+            batch.where(~F.col("is_on")).join(touched.select(sid, "__on"), sid).where(after_on)
+            .groupBy(sid).agg(F.min(ts).alias("__batch_off"))
+        )
+        # A new ON at or after the liberation: the next OFF may be any older record after it.
+        reopened = touched.where(F.col("__prev_lib").isNotNull() & F.col("__on").isNotNull()
+                                 & (F.col("__prev_lib") <= F.col("__on"))).select(sid, "__on")
+        history_off = (
+            spark.read.parquet(history).where(~F.col("is_on")).join(reopened, sid).where(F.col(ts) > F.col("__on"))
+            .groupBy(sid).agg(F.min(ts).alias("__history_off"))
+        )
+        keep_prev = F.when(F.col("__on").isNull() | (F.col("__prev_lib") > F.col("__on")), F.col("__prev_lib"))
+        fresh = (
+            touched.join(batch_off, sid, "left").join(history_off, sid, "left")
+            .select(sid, F.col("__on").alias("last_on_dttm"),
+                    F.least(keep_prev, "__batch_off", "__history_off").alias("liberated_dttm"))
+        )
         if previous is not None:
-            fresh = spark.read.parquet(previous).join(touched, "hospitalization_id", "left_anti").unionByName(fresh)
+            fresh = spark.read.parquet(previous).join(fresh.select(sid), sid, "left_anti").unionByName(fresh)
         fresh.write.mode("overwrite").parquet(f"{results}/v={batch_id}")
 
     q = (rows.writeStream.foreachBatch(update).option("checkpointLocation", f"{run}/checkpoint")
