@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Device categories that mean the patient is off positive-pressure support,
@@ -26,6 +26,27 @@ def category_is(col: Column | str, value: str) -> Column:
     return F.lower(_c(col)) == F.lit(value.lower())
 
 
+def select_observations(df: DataFrame, category_col: str, category: str, value_col: str | None = None) -> DataFrame:
+    """Rows of a long-form table whose category matches ``category`` (case-insensitive, untrimmed).
+
+    With ``value_col`` rows without a value are dropped too.
+    """
+    cond = category_is(category_col, category)
+    if value_col is not None:
+        cond = cond & F.col(value_col).isNotNull()
+    return df.where(cond)
+
+
+def flag_small_cells(count: Column | str, k: int) -> Column:
+    """True for counts below ``k``; the count itself is kept, never masked."""
+    return _c(count) < F.lit(int(k))
+
+
+def order_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Order a published report by ``keys`` ascending with NULLs last."""
+    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
+
+
 def support_state(
     device_col: Column | str = "device_category",
     trach_col: Column | str = "tracheostomy",

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ventwise.functions.support import ON, category_is, code_has_prefix, is_one, support_state
+from ventwise.functions.support import ON, category_is, code_has_prefix, is_one, select_observations, support_state
 from ventwise.functions.time import DAY_US, floor_div, local_date, plus_days, plus_hours, us
 from ventwise.operators.asof import asof_lookup
 from ventwise.operators.intervals import link_intervals
@@ -49,13 +49,19 @@ def stitch_summary(st: Study) -> DataFrame:
     )
 
 
+def attach_encounter(df: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Re-key a stay-level table to encounters, so its timeline crosses stay boundaries.
+
+    Rows of stays missing from ``mapping`` are dropped.  The table should be
+    filtered and projected first: the join shuffles it by stay.
+    """
+    return df.join(mapping.select("hospitalization_id", "encounter_block"), "hospitalization_id")
+
+
 def adt_by_encounter(st: Study) -> DataFrame:
     """Location entries of every stay, keyed by the stay's encounter."""
-    return (
-        st.table("adt").select("hospitalization_id", "in_dttm", *LOCATION_COLS)
-        .join(stitch_encounters(st), "hospitalization_id")
-        .select("encounter_block", "in_dttm", *LOCATION_COLS)
-    )
+    return attach_encounter(st.table("adt").select("hospitalization_id", "in_dttm", *LOCATION_COLS),
+                            stitch_encounters(st)).select("encounter_block", "in_dttm", *LOCATION_COLS)
 
 
 # --- step 1: index event and base cohort --------------------------------------------------------
@@ -63,12 +69,10 @@ def adt_by_encounter(st: Study) -> DataFrame:
 def first_icu_ventilation(st: Study) -> DataFrame:
     """Earliest IMV record whose location, by the latest earlier ADT entry of the encounter, is an ICU."""
     def build():
-        imv = (
-            st.table("respiratory_support")
-            .where(category_is("device_category", "imv"))
-            .select("hospitalization_id", "recorded_dttm")
-            .join(stitch_encounters(st), "hospitalization_id")
-        )
+        imv = attach_encounter(
+            select_observations(st.table("respiratory_support"), "device_category", "imv")
+            .select("hospitalization_id", "recorded_dttm"),
+            stitch_encounters(st))
         located = asof_lookup(imv, adt_by_encounter(st), "encounter_block", "recorded_dttm", "in_dttm",
                               LOCATION_COLS, bucket_hours=st.params.asof_bucket_h)
         return (

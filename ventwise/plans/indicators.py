@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ventwise.functions.support import category_is
+from ventwise.functions.support import flag_small_cells, select_observations
 from ventwise.operators.asof import asof_join
 from ventwise.operators.intervals import bucket_by_day
 from ventwise.plans.cohort import cohort, cohort_encounter_map
@@ -47,9 +47,8 @@ def pf_ratio(st: Study) -> DataFrame:
     """PaO2 / FiO2 for every arterial oxygen result, from the settings row in force at the draw."""
     def build():
         pao2 = (
-            st.table("labs")
-            .where(category_is("lab_category", st.params.po2_category) & F.col("lab_value_numeric").isNotNull()
-                   & F.col("lab_collect_dttm").isNotNull())
+            select_observations(st.table("labs"), "lab_category", st.params.po2_category, "lab_value_numeric")
+            .where(F.col("lab_collect_dttm").isNotNull())
             .join(cohort_encounter_map(st), "hospitalization_id")
             .select("encounter_block", "lab_collect_dttm", "lab_value_numeric")
         )
@@ -67,8 +66,7 @@ def predicted_body_weight(st: Study) -> DataFrame:
     """Median height, sex and Devine predicted body weight per cohort encounter (not clamped)."""
     def build():
         heights = (
-            st.table("vitals")
-            .where(category_is("vital_category", st.params.height_category) & F.col("vital_value").isNotNull())
+            select_observations(st.table("vitals"), "vital_category", st.params.height_category, "vital_value")
             .join(cohort_encounter_map(st), "hospitalization_id")
             .groupBy("encounter_block").agg(F.percentile(F.col("vital_value"), F.lit(0.5)).alias("height_cm"))
         )
@@ -131,7 +129,7 @@ def proning_indicator(st: Study) -> DataFrame:
     p = st.params
     applicable = worst_oxygenation_by_day(st).where(
         (F.col("worst_pf") <= p.pf_max) & (F.col("peep_at_worst_pf") >= p.peep_min))
-    prone = st.table("patient_position").where(category_is("position_category", p.prone_category)) \
+    prone = select_observations(st.table("patient_position"), "position_category", p.prone_category) \
         .select("hospitalization_id", "recorded_dttm")
     prone_days = _by_day(st, prone, "recorded_dttm").select("encounter_block", "day").distinct() \
         .withColumn("__prone", F.lit(True))
@@ -157,9 +155,8 @@ def lpv_subsequent_days(st: Study) -> DataFrame:
 def hypoglycemia_avoidance(st: Study) -> DataFrame:
     """At-risk days, and those without any glucose result below the threshold."""
     p = st.params
-    low = st.table("labs").where(
-        category_is("lab_category", p.glucose_category) & F.col("lab_value_numeric").isNotNull()
-        & (F.col("lab_value_numeric") < p.hypoglycemia_mgdl) & F.col("lab_collect_dttm").isNotNull()
+    low = select_observations(st.table("labs"), "lab_category", p.glucose_category, "lab_value_numeric").where(
+        (F.col("lab_value_numeric") < p.hypoglycemia_mgdl) & F.col("lab_collect_dttm").isNotNull()
     ).select("hospitalization_id", "lab_collect_dttm")
     low_days = _by_day(st, low, "lab_collect_dttm").select("encounter_block", "day").distinct() \
         .withColumn("__low", F.lit(True))
@@ -177,7 +174,7 @@ def ebp_indicators(st: Study) -> DataFrame:
     return out.orderBy("__i").select(
         "indicator", "n_applicable", "n_delivered",
         F.try_divide(F.col("n_delivered").cast("double"), F.col("n_applicable").cast("double")).alias("rate"),
-        (F.col("n_applicable") < st.params.small_cell).alias("suppressed_lt10"))
+        flag_small_cells("n_applicable", st.params.small_cell).alias("suppressed_lt10"))
 
 
 def lab_category_audit(st: Study) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ventwise.functions.support import ON
+from ventwise.functions.support import ON, flag_small_cells, order_report
 from ventwise.functions.time import local_date, local_year
 from ventwise.operators.asof import asof_lookup
 from ventwise.operators.intervals import day_spine as expand_days
@@ -172,7 +172,7 @@ def daily_summary(st: Study) -> DataFrame:
         v = F.col("vfd28").cast("double")
         pool = F.col("n_eligible_providers_daily").cast("double")
         qs = F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75))
-        return (
+        summary = (
             daily_landmarks(st).where(F.col("at_risk"))
             .groupBy(F.col("index_year").alias("year"), "hospital_id", "icu_stratum", "day")
             .agg(
@@ -191,10 +191,10 @@ def daily_summary(st: Study) -> DataFrame:
                 F.col("__qv")[2].alias("vfd28_q3"), "vfd28_prop_0", "vfd28_prop_28", "elig_providers_roster_n",
                 F.col("__qp")[0].alias("elig_providers_daily_median"), F.col("__qp")[1].alias("elig_providers_daily_q1"),
                 F.col("__qp")[2].alias("elig_providers_daily_q3"),
-                (F.col("n_at_risk") < st.params.small_cell).alias("suppressed_lt10"),
+                flag_small_cells("n_at_risk", st.params.small_cell).alias("suppressed_lt10"),
             )
-            .orderBy(*[F.asc_nulls_last(c) for c in ("year", "hospital_id", "icu_stratum", "day")])
         )
+        return order_report(summary, ["year", "hospital_id", "icu_stratum", "day"])
     return st.memo("daily_summary", build)
 
 

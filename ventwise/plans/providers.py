@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ventwise.functions.support import order_report
 from ventwise.functions.time import local_date, local_year, wall_clock_instant
 from ventwise.operators.asof import asof_join
 from ventwise.plans.cohort import LOCATION_COLS, first_icu_ventilation, stitch_encounters
@@ -107,8 +108,7 @@ def roster_groups(st: Study) -> DataFrame:
 
 def provider_roster(st: Study) -> DataFrame:
     """The roster ordered by year, hospital and unit, NULLs last, as it is published."""
-    return roster_groups(st).orderBy(
-        F.asc_nulls_last("year"), F.asc_nulls_last("hospital_id"), F.asc_nulls_last("location_type"))
+    return order_report(roster_groups(st), ["year", "hospital_id", "location_type"])
 
 
 def approx_provider_roster_counts(st: Study) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ventwise.functions.support import flag_small_cells, order_report
 from ventwise.functions.time import local_date, local_hour, local_year
 from ventwise.operators.asof import asof_join, asof_lookup
 from ventwise.plans.cohort import (
@@ -126,7 +127,7 @@ def outcomes_by_site_year(st: Study) -> DataFrame:
         .select("encounter_block", F.col("__asof_match.hospital_id").alias("hospital_id"))
     v = F.col("vfd28").cast("double")
     q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (
+    return order_report(
         c.join(site, "encounter_block", "left")
         .groupBy(local_year("mv_start_dttm", st.params.tz).alias("year"), "hospital_id")
         .agg(F.count("*").cast("long").alias("n_encounters"),
@@ -136,6 +137,5 @@ def outcomes_by_site_year(st: Study) -> DataFrame:
         .select("year", "hospital_id", "n_encounters", "n_died_in_window", "n_liberation_confirmed",
                 "vfd28_mean", "vfd28_sd", F.col("__q")[0].alias("vfd28_q1"), F.col("__q")[1].alias("vfd28_median"),
                 F.col("__q")[2].alias("vfd28_q3"),
-                (F.col("n_encounters") < st.params.small_cell).alias("suppressed_lt10"))
-        .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("hospital_id"))
-    )
+                flag_small_cells("n_encounters", st.params.small_cell).alias("suppressed_lt10")),
+        ["year", "hospital_id"])
