@@ -1,4 +1,8 @@
-"""Shared fixtures: one local Spark session and builders for tiny hand-made tables."""
+"""Shared fixtures: one local Spark session and builders for tiny hand-made tables.
+
+Every patient, stay, clinician identifier and measurement built here is made
+up for the tests.
+"""
 
 from __future__ import annotations
 
