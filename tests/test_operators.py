@@ -194,3 +194,31 @@ def test_local_calendar_fields_follow_zone(spark):
     w = spark.createDataFrame([(dt.date(2024, 3, 10), 2), (dt.date(2024, 3, 10), None)], "d date, h int")
     got = [r.t for r in w.select(wall_clock_instant("d", "h", "America/Chicago").alias("t")).collect()]
     assert got[0] == dt.datetime(2024, 3, 10, 8, 0) and got[1] is None
+
+
+def brute_match(k, ts, right, cols):
+    """The matched right row's payload as a tuple, or None when no right row qualifies."""
+    cands = [r for r in right if r[0] == k and r[1] is not None and r[1] <= ts]
+    if not cands:
+        return None
+    best = max(cands, key=lambda r: (r[1], *[_key(r[c]) for c in cols]))
+    return tuple(best[c] for c in cols)
+
+
+@pytest.mark.parametrize("seed,bucket_h", [(21, 24.0), (22, 1.0)])
+def test_multi_timeline_lookup_matches_brute_force(spark, seed, bucket_h):
+    from ventwise.operators.asof import asof_lookup_many
+    rng = random.Random(seed)
+    left, right1 = random_case(rng, 100, 80, 24 * 5)
+    _, right2 = random_case(rng, 1, 60, 24 * 5)
+    ldf = spark.createDataFrame(left, LEFT)
+    r1 = spark.createDataFrame(right1, RIGHT)
+    r2 = spark.createDataFrame(right2, RIGHT).withColumnRenamed("rts", "t2")
+    got = asof_lookup_many(ldf, "k", "ts", {"one": (r1, "rts", ["a", "b"], None), "two": (r2, "t2", ["b"], None)},
+                           bucket_hours=bucket_h)
+    rows = {(r.k, r.ts): (None if r.one is None else (r.one.a, r.one.b), None if r.two is None else (r.two.b,))
+            for r in got.collect()}
+    keys = {(k, ts) for k, ts, _ in left if k is not None and ts is not None}
+    assert set(rows) == keys and got.count() == len(keys)
+    for k, ts in keys:
+        assert rows[(k, ts)] == (brute_match(k, ts, right1, [2, 3]), brute_match(k, ts, right2, [3]))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ventwise.functions.support import ON, flag_small_cells, order_report
 from ventwise.functions.time import local_date, local_year
-from ventwise.operators.asof import asof_lookup
+from ventwise.operators.asof import asof_lookup, asof_lookup_many
 from ventwise.operators.intervals import day_spine as expand_days
 from ventwise.plans.cohort import LOCATION_COLS, adt_by_encounter, cohort, records_in_window
 from ventwise.plans.providers import (
@@ -41,7 +41,7 @@ def _probes(st: Study) -> DataFrame:
 
 
 # Each lookup runs on the bare landmark instants and returns one row per instant,
-# so the landmark table joins the three lookups side by side on the same key.
+# so the landmark table joins the answers back on the same key.
 KEY = ["encounter_block", "day_start_dttm"]
 
 
@@ -67,6 +67,23 @@ def _provider_lookup(st: Study) -> DataFrame:
     return m.select(*KEY, F.col("__asof_match.prov_npi").alias("prov_npi"))
 
 
+def _all_lookups(st: Study) -> DataFrame:
+    """State, location and provider at every landmark in one pass over the landmark instants."""
+    rec = records_in_window(st).select("encounter_block", "recorded_dttm", (F.col("state") == ON).alias("is_on"))
+    prov = eligible_provider_records(st).where(F.col("encounter_block").isNotNull()) \
+        .select("encounter_block", "recorded_dttm", "prov_npi")
+    m = asof_lookup_many(
+        _probes(st), "encounter_block", "day_start_dttm",
+        {"state": (rec, "recorded_dttm", ["is_on"], ["is_on"]),
+         "location": (adt_by_encounter(st), "in_dttm", LOCATION_COLS, None),
+         "provider": (prov, "recorded_dttm", ["prov_npi"], None)},
+        bucket_hours=st.params.asof_bucket_h, probes_distinct=True)
+    on = F.coalesce(F.col("state.is_on"), F.lit(True))
+    return m.select(*KEY, F.when(on, F.lit("ON")).otherwise(F.lit("OFF")).alias("state_at_day_start"),
+                    *[F.col(f"location.{c}").alias(c) for c in LOCATION_COLS],
+                    F.col("provider.prov_npi").alias("prov_npi"))
+
+
 def state_at_day_start(st: Study) -> DataFrame:
     return day_spine(st).join(_state_lookup(st), KEY, "left").select("encounter_block", "day", "state_at_day_start")
 
@@ -122,8 +139,7 @@ def daily_landmarks(st: Study) -> DataFrame:
             cohort(st).select("encounter_block", "patient_id", "mv_start_dttm", "vfd28", "death_day",
                               "last_trackable_day"),
             "mv_start_dttm", p.horizon_days)
-        df = (spine.join(_state_lookup(st), KEY, "left").join(_location_lookup(st), KEY, "left")
-              .join(_provider_lookup(st), KEY, "left"))
+        df = spine.join(_all_lookups(st), KEY, "left")
         is_alive = F.col("death_day").isNull() | (F.col("day") <= F.col("death_day"))
         not_discharged = F.col("day") <= F.col("last_trackable_day")
         still_on_vent = F.col("state_at_day_start") == F.lit(ON)
