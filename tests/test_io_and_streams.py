@@ -170,3 +170,16 @@ def test_late_records_move_and_cancel_liberation(spark):
         r = final_liberation_stream(spark, sub, tempfile.mkdtemp(prefix="work-", dir="/tmp"),
                                     max_files_per_trigger=1).collect()[0]
         assert r.liberated_dttm == expected[n - 1], n
+
+
+def test_release_removes_only_the_study_folder(spark, data_dir):
+    from ventwise.plans import cohort as C
+    from ventwise.plans.study import shared_folder
+    st = Study.from_directory(spark, os.path.join(data_dir, "sf0.001"))
+    n = C.cohort(st).count()
+    run_dir = st.run_dir
+    assert run_dir is not None and os.path.isdir(run_dir.removeprefix("file:")) and n >= 0
+    st.release()
+    assert not os.path.exists(run_dir.removeprefix("file:"))
+    assert os.path.isdir(shared_folder(spark).removeprefix("file:"))
+    assert os.path.isdir(os.path.join(data_dir, "sf0.001"))
