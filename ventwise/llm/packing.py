@@ -108,8 +108,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, window: int = 1024
 
         names = [c.split()[0] for c in SCHEMA.split(", ")]
         for texts in batches:
-            for doc, text in zip(texts.column(0), texts.column(1)):
-                doc, ids = doc.as_py(), encode(text.as_py() or "") + end
+            for doc, text in zip(texts.column(0).to_pylist(), texts.column(1).to_pylist()):
+                ids = encode(text or "") + end
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     part = ids[4 * start:4 * (start + window)]

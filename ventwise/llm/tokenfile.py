@@ -33,21 +33,23 @@ FILES = "path string, first_id long, last_id long, n_docs long, n_ids long, n_by
 
 def pack_block(ids: np.ndarray, share: float) -> bytes:
     """One block; ``share`` of its differences fit the packed width."""
-    low = int(ids.min())
-    rest = ids - np.uint32(low)
-    width = int(np.partition(rest, k := min(len(rest) - 1, int(share * len(rest))))[k]).bit_length()
-    over = np.flatnonzero(rest >> np.uint32(width)) if width < 32 else np.empty(0, np.int64)
-    bits = np.unpackbits(rest.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little") if width else np.empty(0, np.uint8)
-    return BLOCK_HEAD.pack(low, width, len(over)) + np.packbits(bits, bitorder="little").tobytes() + over.astype("<u2").tobytes() + rest[over].astype("<u4").tobytes()
+    low = ids.min()
+    rest = ids - low
+    k = min(len(rest) - 1, int(share * len(rest)))
+    width = int(np.partition(rest, k)[k]).bit_length()
+    over = np.flatnonzero(rest >= 1 << width) if width < 32 else np.empty(0, np.int64)
+    bits = np.unpackbits(rest.view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
+    return BLOCK_HEAD.pack(int(low), width, len(over)) + np.packbits(bits, bitorder="little").tobytes() + over.astype("<u2").tobytes() + rest[over].tobytes()
 
 
 def unpack_block(data: bytes, at: int, n: int) -> np.ndarray:
     low, width, n_over = BLOCK_HEAD.unpack_from(data, at)
     at += BLOCK_HEAD.size
     size = (n * width + 7) // 8
-    bits = np.zeros((n, 32), np.uint8)
-    bits[:, :width] = np.unpackbits(np.frombuffer(data, np.uint8, size, at), count=n * width, bitorder="little").reshape(n, width)
-    rest = np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel()
+    # Each difference lies within the eight bytes from the byte that its first bit is in.
+    eights = np.ndarray(size + 1, "<u8", data[at:at + size] + bytes(8), strides=1)
+    first = np.arange(0, n * width, width) if width else np.zeros(n, np.int64)
+    rest = (eights[first >> 3] >> (first & 7).astype(np.uint64) & np.uint64((1 << width) - 1)).astype("<u4")
     over = np.frombuffer(data, "<u2", n_over, at + size)
     rest[over] = np.frombuffer(data, "<u4", n_over, at + size + 2 * n_over)
     return rest + np.uint32(low)
@@ -111,9 +113,9 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
             return pa.RecordBatch.from_pylist([row])
 
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                docs.append(doc.as_py())
-                texts.append(encode(text.as_py() or "") + end)
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                docs.append(doc)
+                texts.append(encode(text or "") + end)
                 held += len(texts[-1]) // 4
                 if held >= ids_per_file:
                     yield flush()
@@ -145,4 +147,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(file.doc_ids[i:i + 1024]), pa.array(starts + before.as_py()), pa.array(part - starts), pa.array([zlib.crc32(t) for t in texts], pa.int64()), pa.array(texts, pa.binary())],
                                                      ["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
 
-    return placed.select("path", "before").repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
+    return placed.select("path", "before").repartition(max(1, files.count()), "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")

@@ -12,6 +12,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -31,23 +33,35 @@ def byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(rest)}
 
 
-class PieceTokenizer:
-    """Encodes texts with one tokenizer file.
+class Memo(dict):
+    """Results of ``make`` by piece, up to ``most`` of them; a full table starts afresh."""
+
+    def __init__(self, make: Callable[[str], object], most: int):
+        self.make, self.most = make, most
+
+    def __missing__(self, piece: str):
+        self[piece] = made = self.make(piece)
+        return made
+
+    def look_up(self) -> Callable[[str], object]:
+        if len(self) > self.most:
+            self.clear()
+        return self.__getitem__
 
-    ``most_pieces`` bounds the memory of the piece table; a full table starts afresh.
-    """
+
+class PieceTokenizer:
+    """Encodes texts with one tokenizer file; ``most_pieces`` bounds the memory of its piece table."""
 
     def __init__(self, path: str, most_pieces: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             self.settings = json.load(f)
-        self.most_pieces = most_pieces
         self.special = [t["content"] for t in self.settings["added_tokens"]]
         self.drops_space = False                          # then any space separates what can be encoded alone
         self.pieces = self._splitter()
         self.symbols = byte_symbols()
-        self.known: dict[str, bytes] = {}
+        self.known = Memo(self._piece_ids, most_pieces)
 
     def _splitter(self):
         """The piece function for this file's settings, or None where only the library will do."""
@@ -70,22 +84,16 @@ class PieceTokenizer:
 
     def symbol_text(self, piece: str) -> str:
         """A piece in the byte-level alphabet that the merges are written in."""
-        return piece.encode().decode("latin-1").translate(self.symbols)
+        return piece if piece.isascii() and piece.isalpha() else piece.encode().decode("latin-1").translate(self.symbols)
+
+    def _piece_ids(self, piece: str) -> bytes:
+        return array("I", [t.id for t in self.library.model.tokenize(self.symbol_text(piece))]).tobytes()
 
     def ids(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
         if not self.common(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        pieces, known = self.pieces(text), self.known
-        try:
-            return b"".join([known[p] for p in pieces])
-        except KeyError:
-            if len(known) > self.most_pieces:
-                known.clear()
-            for p in set(pieces).difference(known):
-                found = self.library.model.tokenize(self.symbol_text(p))
-                known[p] = np.array([t.id for t in found], "<u4").tobytes()
-            return b"".join([known[p] for p in pieces])
+        return b"".join(map(self.known.look_up(), self.pieces(text)))
 
 
 @cache

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ventwise.llm.tokens import PieceTokenizer
+from ventwise.llm.tokens import Memo, PieceTokenizer
 
 START = 0
 
@@ -122,22 +122,14 @@ class TokenCounter:
         model = self.split.settings["model"]
         usable = self.split.pieces is not None
         self.transducer = Transducer(model["merges"] if usable else [], model.get("end_of_word_suffix") or "")
-        self.most_words = most_words
-        self.known: dict[str, int] = {}
+        # A word's whole path through the transducer is looked up once it has been walked.
+        self.known = Memo(lambda piece: self.transducer.count(self.split.symbol_text(piece)), most_words)
 
     def stretch(self, text: str) -> int:
         """Tokens of a text that begins and ends between words."""
         if not self.split.common(text):
             return len(self.split.library.encode(text, add_special_tokens=False))
-        pieces, known = self.split.pieces(text), self.known
-        try:
-            return sum([known[p] for p in pieces])
-        except KeyError:
-            if len(known) > self.most_words:
-                known.clear()
-            for p in set(pieces).difference(known):
-                known[p] = self.transducer.count(self.split.symbol_text(p))
-            return sum([known[p] for p in pieces])
+        return sum(map(self.known.look_up(), self.split.pieces(text)))
 
     def chunk(self, text: str) -> ChunkMap:
         first, last = text.find(" "), text.rfind(" ")
@@ -176,7 +168,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 2048, id_col
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = counter(tokenizer)
         for batch in batches:
-            counts = [tokens.count(t.as_py() or "") for t in batch.column(2)]
+            counts = [tokens.count(t or "") for t in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.int64())], ["id", "n_bytes", "n_tokens"])
 
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"), F.col(text_col).alias("text"))
