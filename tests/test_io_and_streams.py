@@ -77,14 +77,14 @@ def test_tiered_outputs_round_trip(spark, data_dir):
     assert [(t, n) for t, n, _ in written] == [
         ("private", "cohort"), ("private", "daily_summary_unsuppressed"), ("shared", "provider_roster"),
         ("shared", "daily_summary"), ("shared", "qc_summary"), ("shared", "ebp_indicators")]
-    cohort = spark.read.option("header", True).csv(f"{out}/private/cohort")
+    cohort = spark.read.option("header", True).option("escape", '"').csv(f"{out}/private/cohort")
     assert "window_end_dttm" not in cohort.columns and cohort.count() == st.memo("cohort", lambda: None).count()
     assert cohort.where(F.col("hospitalization_ids").startswith("[")).count() == cohort.count()
-    qc = spark.read.option("header", True).csv(f"{out}/shared/qc_summary")
+    qc = spark.read.option("header", True).option("escape", '"').csv(f"{out}/shared/qc_summary")
     assert qc.count() == 56
     # writing again replaces the earlier output instead of adding to it
     sinks.write_tiered_outputs(st, f"{out}/private", f"{out}/shared")
-    assert spark.read.option("header", True).csv(f"{out}/shared/qc_summary").count() == 56
+    assert spark.read.option("header", True).option("escape", '"').csv(f"{out}/shared/qc_summary").count() == 56
 
 
 def test_report_order_puts_nulls_last(spark, data_dir):

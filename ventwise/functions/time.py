@@ -73,6 +73,15 @@ def local_hour(ts: Column | str, tz: str = "UTC") -> Column:
     return floor_div(F.pmod(_local_micros(ts, tz), F.lit(DAY_US)), HOUR_US).cast("int")
 
 
+def site_instant(naive: Column, tz: str) -> Column:
+    """The instant at which clocks in ``tz`` show a zone-free time, whatever the session zone.
+
+    A skipped daylight-saving hour resolves forward; a repeated hour takes the earlier instant.
+    """
+    seconds = F.extract(F.lit("SECOND"), naive)
+    return F.make_timestamp(F.year(naive), F.month(naive), F.dayofmonth(naive), F.hour(naive), F.minute(naive), seconds, F.lit(tz))
+
+
 def wall_clock_instant(date_col: Column | str, hour_col: Column | str, tz: str = "UTC") -> Column:
     """The instant whose wall clock in ``tz`` reads ``date`` at ``hour``:00:00.
 

@@ -1,8 +1,9 @@
 """Runnable jobs: one function per result, each taking a session and a site data folder.
 
 Every job loads the site's tables from ``data_dir`` (checking all required
-tables and columns first), builds the lazy plan and returns a DataFrame; only
-the writing, streaming and text-ingest jobs run actions themselves.  Pass a
+tables and columns first) and returns a DataFrame.  Intermediates that several
+steps read are computed and stored while the job builds its plan; the result
+itself is computed when an action asks for it.  Pass a
 :class:`~ventwise.plans.study.StudyParams` to change thresholds or the site
 time zone.
 """
@@ -19,8 +20,7 @@ from ventwise.plans import providers as P
 from ventwise.plans import reports as R
 from ventwise.plans.study import Study, StudyParams, shared_folder
 from ventwise.sources import sinks
-from ventwise.sources.schemas import TABLES
-from ventwise.sources.tables import TableSource, load_tables, validate_tables as _validate
+from ventwise.sources.tables import TableSource, import_report, validate_tables as _validate
 from ventwise.streaming import support_state as S
 
 
@@ -42,18 +42,19 @@ def validate_tables(spark: SparkSession, data_dir: str, file_type: str = "parque
     return _validate(spark, TableSource(data_dir, file_type))
 
 
+def text_import_report(spark: SparkSession, csv_dir: str, tz: str = "UTC") -> DataFrame:
+    """Per table and column of a text export: values read, fields that could not be read, and the period covered."""
+    return import_report(spark, TableSource(csv_dir, "csv", tz))
+
+
 def ingest_csv_tables(spark: SparkSession, csv_dir: str, tz: str = "UTC") -> DataFrame:
-    """Load the eleven tables from headed text files; one row per table with its size and typed columns."""
-    tables = load_tables(spark, csv_dir, "csv", tz)
-    parts = []
-    for name, df in tables.items():
-        typed_cols = [f"{c}:{df.schema[c].dataType.simpleString()}" for c in TABLES[name]]
-        parts.append(df.agg(F.count("*").cast("long").alias("n_rows")).select(
-            F.lit(name).alias("table_name"), "n_rows", F.lit(",".join(typed_cols)).alias("typed_columns")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Load the eleven tables from headed text files; one row per table with what was and was not read."""
+    return text_import_report(spark, csv_dir, tz).groupBy("table_name").agg(
+        F.max("n_rows").alias("n_rows"), F.count("*").alias("n_columns"), F.sum("n_filled").alias("n_filled"), F.sum("n_unreadable").alias("n_unreadable"))
+
+
+def input_integrity_report(spark, data_dir, params=None):
+    return R.input_integrity_report(study(spark, data_dir, params))
 
 
 def localized_calendar_fields(spark, data_dir, params=None):
@@ -288,6 +289,18 @@ def ebp_indicators(spark, data_dir, params=None):
     return I.ebp_indicators(study(spark, data_dir, params))
 
 
+def at_risk_by_stratum_day(spark, data_dir, params=None):
+    return L.at_risk_by_stratum_day(study(spark, data_dir, params))
+
+
+def provider_case_mix(spark, data_dir, params=None):
+    return R.provider_case_mix(study(spark, data_dir, params))
+
+
+def case_mix_adjusted_outcomes(spark, data_dir, params=None):
+    return R.case_mix_adjusted_outcomes(study(spark, data_dir, params))
+
+
 def qc_summary(spark, data_dir, params=None):
     return R.qc_summary(study(spark, data_dir, params))
 

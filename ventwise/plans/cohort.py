@@ -183,44 +183,33 @@ def diagnosis_flags(st: Study) -> DataFrame:
     )
 
 
-def excluded_encounters(st: Study) -> DataFrame:
-    """Distinct union of the five exclusion reasons."""
+EXCLUSIONS = ("ecmo_onset", "trach_onset", "dni", "cardiac_arrest", "anoxic_injury")
+
+
+def exclusion_flags(st: Study) -> DataFrame:
+    """One row per base-cohort encounter with a 0/1 flag per exclusion reason and primary-coded diagnosis."""
     def build():
-        flags = diagnosis_flags(st)
-        parts = [
-            ecmo_at_onset(st), trach_at_onset(st), dni_before_ventilation(st),
-            flags.where(F.col("cardiac_arrest") == 1).select("encounter_block"),
-            flags.where(F.col("anoxic_injury") == 1).select("encounter_block"),
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.distinct()
-    return st.memo("excluded_encounters", build)
+        base = adult_base_cohort(st).select("encounter_block")
+        for name, found in (("ecmo_onset", ecmo_at_onset(st)), ("trach_onset", trach_at_onset(st)), ("dni", dni_before_ventilation(st))):
+            base = base.join(found.withColumn(name, F.lit(1)), "encounter_block", "left")
+        flags = base.join(diagnosis_flags(st), "encounter_block", "left").na.fill(0)
+        return flags.withColumn("excluded", F.greatest(*EXCLUSIONS))
+    return st.memo("exclusion_flags", build)
+
+
+def excluded_encounters(st: Study) -> DataFrame:
+    """Encounters with at least one of the five exclusion reasons."""
+    return exclusion_flags(st).where("excluded = 1").select("encounter_block")
 
 
 def cohort_attrition(st: Study) -> DataFrame:
     """Counts at each cohort step, as ``(step, n)``; reasons overlap."""
-    flags = diagnosis_flags(st)
-    counts = [
-        ("indexed", first_icu_ventilation(st)),
-        ("adult", adult_base_cohort(st)),
-        ("ecmo_onset_excluded", ecmo_at_onset(st)),
-        ("trach_onset_excluded", trach_at_onset(st)),
-        ("dni_excluded", dni_before_ventilation(st)),
-        ("cardiac_arrest_excluded", flags.where(F.col("cardiac_arrest") == 1)),
-        ("cardiac_arrest_primary", flags.where(F.col("cardiac_arrest_primary") == 1)),
-        ("anoxic_injury_excluded", flags.where(F.col("anoxic_injury") == 1)),
-        ("anoxic_injury_primary", flags.where(F.col("anoxic_injury_primary") == 1)),
-        ("excluded_any", excluded_encounters(st)),
-        ("final", cohort_core(st)),
-    ]
-    rows = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(step).alias("step"), F.lit(i).alias("__i"), "n")
-            for i, (step, df) in enumerate(counts)]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.orderBy("__i").select("step", F.col("n").cast("long").alias("n"))
+    steps = {f"{r}_excluded": F.sum(r) for r in EXCLUSIONS[:4]} | {"cardiac_arrest_primary": F.sum("cardiac_arrest_primary"), "anoxic_injury_excluded": F.sum("anoxic_injury"),
+             "anoxic_injury_primary": F.sum("anoxic_injury_primary"), "excluded_any": F.sum("excluded"), "final": F.sum(1 - F.col("excluded"))}
+    counts = exclusion_flags(st).agg(F.count("*").alias("adult"), *(F.coalesce(n, F.lit(0)).alias(step) for step, n in steps.items())) \
+        .crossJoin(first_icu_ventilation(st).agg(F.count("*").alias("indexed")))             # two single rows
+    rows = [F.struct(F.lit(step).alias("step"), F.col(step).cast("long").alias("n")) for step in ("indexed", "adult", *steps)]
+    return counts.select(F.inline(F.array(*rows)))
 
 
 # --- step 2: censoring, liberation, score ------------------------------------------------

@@ -101,9 +101,10 @@ def worst_oxygenation_by_day(st: Study) -> DataFrame:
 def latest_tidal_volume_by_day(st: Study) -> DataFrame:
     """Last non-NULL tidal volume inside each at-risk day (greatest volume on equal times)."""
     def build():
-        tv = ventilator_settings(st).where(F.col("tidal_volume").isNotNull()) \
-            .join(cohort(st).select("encounter_block", "mv_start_dttm"), "encounter_block")
-        tv = bucket_by_day(tv, "recorded_dttm", "mv_start_dttm", st.params.horizon_days)
+        # Days are found in the join that finds the encounter, so only records of days 1 to horizon are shuffled again.
+        tv = _by_day(st, st.table("respiratory_support").select(
+            "hospitalization_id", "recorded_dttm", F.coalesce("tidal_volume_obs", "tidal_volume_set").alias("tidal_volume"))
+            .where(F.col("tidal_volume").isNotNull()), "recorded_dttm")
         per_day = tv.groupBy("encounter_block", "day").agg(
             F.max_by("tidal_volume", F.struct("recorded_dttm", "tidal_volume")).alias("tidal_volume"))
         return per_day.join(at_risk_days(st).select("encounter_block", "day"), ["encounter_block", "day"])

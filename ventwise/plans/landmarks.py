@@ -182,6 +182,23 @@ def at_risk_by_day(st: Study) -> DataFrame:
         F.sum(F.col("at_risk").cast("long")).cast("long").alias("n_at_risk")).orderBy("day")
 
 
+def at_risk_by_stratum_day(st: Study) -> DataFrame:
+    """Risk-set curve of every index year, hospital and ICU stratum that is ever at risk, days without anyone included."""
+    stratum_cols = ["year", "hospital_id", "icu_stratum"]
+    counts = daily_landmarks(st).where("at_risk").groupBy(F.col("index_year").alias("year"), "hospital_id", "icu_stratum", "day") \
+        .agg(F.count("*").alias("n"))
+    # A stratum's days fit in one row, so the curve is filled in without a join.
+    curves = counts.groupBy(*stratum_cols).agg(F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("by_day"))
+    days = F.sequence(F.lit(1), F.lit(st.params.horizon_days))
+    curve = curves.select(*stratum_cols, F.explode(days).alias("day"), "by_day") \
+        .withColumn("n_at_risk", F.coalesce(F.try_element_at("by_day", F.col("day")), F.lit(0)).cast("long"))
+    totals = counts.groupBy("day").agg(F.sum("n").alias("of_day"))
+    return order_report(
+        curve.join(totals, "day", "left").select(*stratum_cols, "day", "n_at_risk", (F.col("n_at_risk") / F.col("of_day")).alias("share_of_day"),
+                                                 flag_small_cells("n_at_risk", st.params.small_cell).alias("suppressed_lt10")),
+        [*stratum_cols, "day"])
+
+
 def daily_summary(st: Study) -> DataFrame:
     """Outcome and staffing statistics of at-risk days per index year, hospital, stratum and day."""
     def build():

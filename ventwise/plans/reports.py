@@ -11,19 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ventwise.functions.support import flag_small_cells, order_report
-from ventwise.functions.time import local_date, local_hour, local_year
+from ventwise.functions.time import local_date, local_hour, local_year, plus_days
 from ventwise.operators.asof import asof_join, asof_lookup
 from ventwise.plans.cohort import (
+    EXCLUSIONS,
     LOCATION_COLS,
     adt_by_encounter,
+    adult_base_cohort,
     cohort,
     cohort_attrition,
+    exclusion_flags,
     outcome_distribution,
     records_in_window,
     stitch_summary,
 )
 from ventwise.plans.landmarks import daily_landmarks
-from ventwise.plans.providers import eligible_providers, initiating_provider, provider_pool_distribution
+from ventwise.plans.providers import MISSING_HOSPITAL, eligible_providers, initiating_provider, provider_pool_distribution
 from ventwise.plans.study import Study
 
 # QC metrics taken from the attrition counts, as (metric, attrition step).
@@ -94,6 +97,72 @@ def outcomes_by_initiating_provider(st: Study) -> DataFrame:
     )
 
 
+def provider_case_mix(st: Study) -> DataFrame:
+    """Age, exclusion reasons and death in the window of the adult encounters each eligible provider initiated."""
+    base = adult_base_cohort(st).select("encounter_block", F.col("age_at_admission").cast("double").alias("age"),
+                                        F.coalesce(F.col("death_dttm") <= plus_days("mv_start_dttm", st.params.horizon_days), F.lit(False)).alias("died"))
+    mix = base.join(exclusion_flags(st), "encounter_block").join(initiating_provider(st), "encounter_block").groupBy("prov_npi").agg(
+        F.count("*").alias("n_adult"), F.avg("age").alias("age_mean"), F.stddev_samp("age").alias("age_sd"),
+        *(F.sum(r).alias(f"n_{r}") for r in EXCLUSIONS), F.sum("excluded").alias("n_excluded"), F.count_if("died").alias("n_died_in_window"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return eligible_providers(st).join(mix, "prov_npi", "left").select(
+        "prov_npi", "n_initiations", count("n_adult"), "age_mean", "age_sd", *(count(f"n_{r}") for r in EXCLUSIONS), count("n_excluded"), count("n_died_in_window"))
+
+
+def case_mix_adjusted_outcomes(st: Study) -> DataFrame:
+    """Each eligible provider's mean ventilator-free days beside what their patients' age and sex predict.
+
+    Least squares with one age slope and a level per sex group: the slope follows from sums within
+    the groups, and a group's fitted line passes through its means.
+    """
+    sex = F.lower("sex_category")
+    people = cohort(st).select("encounter_block", "patient_id", F.col("vfd28").cast("double").alias("y"), F.col("age_at_admission").cast("double").alias("x")) \
+        .join(st.table("patient").select("patient_id", F.when(sex.isin("male", "female"), sex).otherwise("other").alias("sex")), "patient_id")
+    groups = people.groupBy("sex").agg(F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"), (F.covar_pop("x", "y") * F.count("*")).alias("xy"), (F.var_pop("x") * F.count("*")).alias("xx"))
+    slope = groups.agg(F.when(F.sum("xx") > 1e-9, F.sum("xy") / F.sum("xx")).otherwise(0.0).alias("slope"))
+    expected = people.join(groups, "sex").crossJoin(slope).select("encounter_block", "y", (F.col("mean_y") + F.col("slope") * (F.col("x") - F.col("mean_x"))).alias("fitted"))
+    return expected.join(initiating_provider(st), "encounter_block").join(eligible_providers(st).select("prov_npi"), "prov_npi") \
+        .groupBy("prov_npi").agg(F.count("*").alias("n_encounters"), F.avg("y").alias("vfd28_mean"), F.avg("fitted").alias("vfd28_expected"))
+
+
+def input_integrity_report(st: Study) -> DataFrame:
+    """Records whose broken links, repeated keys or unexpected values would change results without an error."""
+    t = st.table
+    counts = []
+
+    def add(table: str, checks: dict[str, F.Column]) -> None:
+        found = t(table).agg(F.count("*").alias("n_rows"), *(F.count_if(c).alias(n) for n, c in checks.items()))
+        cells = F.array(*(F.struct(F.lit(table).alias("table_name"), F.lit(n).alias("check_name"), "n_rows", F.col(n).alias("n_affected")) for n in checks))
+        counts.append(found.select(F.inline(cells)))
+
+    for table, key in (("patient", "patient_id"), ("hospitalization", "hospitalization_id")):
+        counts.append(
+            t(table).groupBy(key).count().agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"), F.coalesce(F.sum(F.when((F.col("count") > 1) & F.col(key).isNotNull(), F.col("count"))), F.lit(0)).alias("n_affected"))
+            .select(F.lit(table).alias("table_name"), F.lit("repeated_key").alias("check_name"), "n_rows", "n_affected"))
+    stay_tables = ("adt", "respiratory_support", "ecmo_mcs", "hospital_diagnosis", "provider", "labs", "vitals", "patient_position")
+    for table, key, parent, name in (("hospitalization", "patient_id", "patient", "unknown_patient"), ("code_status", "patient_id", "patient", "unknown_patient"),
+                                     *((x, "hospitalization_id", "hospitalization", "unknown_stay") for x in stay_tables)):
+        # Rows are counted per key before they meet the parent table, so a hot key is one row.
+        keys = t(table).groupBy(key).agg(F.count("*").alias("n")).join(t(parent).select(key, F.lit(True).alias("known")).distinct(), key, "left")
+        unknown = F.col(key).isNotNull() & F.col("known").isNull()
+        counts.append(keys.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.coalesce(F.sum(F.when(unknown, F.col("n"))), F.lit(0)).alias("n_affected"))
+                      .select(F.lit(table).alias("table_name"), F.lit(name).alias("check_name"), "n_rows", "n_affected"))
+    add("hospitalization", {"reversed_interval": F.col("discharge_dttm") < F.col("admission_dttm")})
+    add("adt", {"reversed_interval": F.col("out_dttm") < F.col("in_dttm") if "out_dttm" in t("adt").columns else F.lit(False)})
+    types = t("adt").groupBy("hospital_id").agg(F.count("*").alias("n"), F.count_distinct("hospital_type").alias("types"))
+    mixed = (F.col("types") > 1) & (F.col("hospital_id") != MISSING_HOSPITAL)
+    counts.append(types.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.coalesce(F.sum(F.when(mixed, F.col("n"))), F.lit(0)).alias("n_affected"))
+                  .select(F.lit("adt").alias("table_name"), F.lit("mixed_hospital_type").alias("check_name"), "n_rows", "n_affected"))
+    listed = F.lower("device_category").isin("imv", *st.params.off_devices, *st.params.niv_devices)
+    add("respiratory_support", {"fio2_above_one": F.col("fio2_set") > 1, "unlisted_device": ~F.coalesce(listed, F.lit(False))})
+    add("provider", {"no_time": F.col("recorded_hour").isNull()})
+    add("labs", {"no_time": F.col("lab_collect_dttm").isNull()})
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.union(c)
+    return out
+
+
 def device_location_asof(st: Study) -> DataFrame:
     """Every respiratory record with the location, unit and hospital in force at its time in its stay."""
     resp = st.table("respiratory_support").select("hospitalization_id", "recorded_dttm", "device_category")

@@ -60,7 +60,7 @@ class StudyParams:
 
 
 # Intermediates read by several later steps; each is computed once per study.
-MATERIALIZED = frozenset({"encounter_map", "first_icu_ventilation", "adult_base_cohort", "cohort_core", "cohort",
+MATERIALIZED = frozenset({"encounter_map", "first_icu_ventilation", "adult_base_cohort", "exclusion_flags", "cohort_core", "cohort",
                           "daily_landmarks", "eligible_provider_records", "provider_locations"})
 
 

@@ -41,6 +41,9 @@ TABLES: dict[str, dict[str, DataType]] = {
     "patient_position": {"hospitalization_id": S, "recorded_dttm": TS, "position_category": S},
 }
 
+# Columns that no analysis needs but that are typed where a site has them.
+OPTIONAL: dict[str, dict] = {"adt": {"out_dttm": TS}}
+
 # Other file stems a site may use for a table, tried after the table name itself.
 FILE_ALIASES: dict[str, tuple[str, ...]] = {
     "patient_position": ("position",),

@@ -32,9 +32,9 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """One headed CSV output folder, replacing any earlier one."""
-    # Spark's CSV writer trims white space by default; category text keeps it.
+    # Category text keeps its white space, and quotes are doubled, as every CSV reader expects.
     (_csv_ready(df).write.mode("overwrite").option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 
@@ -72,7 +72,7 @@ def read_written(st: Study, written: list[tuple[str, str, str]]) -> DataFrame:
     spark = st.spark
     parts = []
     for tier, name, path in written:
-        df = spark.read.option("header", True).csv(path)
+        df = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
         parts.append(df.agg(F.count("*").cast("long").alias("n_rows")).select(
             F.lit(tier).alias("tier"), F.lit(name).alias("output"), F.lit(path).alias("path"), "n_rows",
             F.lit(len(df.columns)).alias("n_columns")))

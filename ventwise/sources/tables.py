@@ -24,7 +24,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from ventwise.sources.schemas import FILE_ALIASES, FLAG_COLUMNS, TABLES
+from ventwise.functions.time import local_date, site_instant
+from ventwise.sources.schemas import FILE_ALIASES, FLAG_COLUMNS, OPTIONAL, TABLES
 
 PROBLEMS_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -51,6 +52,7 @@ class TableSource:
     directory: str
     file_type: str = "parquet"
     tz: str = "UTC"
+    multi_line: bool = True          # text fields may hold line breaks; such a file is read by one task
 
     def candidates(self, table: str) -> list[str]:
         stems = (table,) + FILE_ALIASES.get(table, ())
@@ -68,7 +70,9 @@ class TableSource:
             return spark.read.parquet(path)
         if self.file_type == "csv":
             # Every column as text, bound by header name; typed later by name.
-            return spark.read.option("header", True).option("inferSchema", False).csv(path)
+            # Quotes inside quoted text are doubled, as spreadsheet and database exports write them.
+            return (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+                    .option("multiLine", self.multi_line).csv(path))
         raise ValueError(f"unsupported file type {self.file_type!r}")
 
 
@@ -108,12 +112,11 @@ def _flag_from_text(c: Column) -> Column:
 
 
 def _timestamp_from_text(c: Column, tz: str) -> Column:
-    # Text with an explicit offset or Z is an instant; bare wall-clock text is
-    # read in the site's zone.
-    has_zone = c.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$")
-    return F.when(has_zone, c.try_cast("timestamp")).otherwise(
-        F.to_utc_timestamp(c.try_cast("timestamp_ntz"), tz)
-    )
+    # Text with an explicit offset or Z after the time of day is an instant; bare
+    # wall-clock text and bare dates are read in the site's zone.
+    has_zone = c.rlike(r":\d{2}(\.\d*)?\s*(Z|[+-]\d{2}(:?\d{2})?)$")
+    colon = F.regexp_replace(F.regexp_replace(c, r"([+-]\d{2})(\d{2})$", "$1:$2"), r"([+-]\d{2})$", "$1:00")
+    return F.when(has_zone, colon.try_cast("timestamp")).otherwise(site_instant(c.try_cast("timestamp_ntz"), tz))
 
 
 def _cast(c: Column, source_type: DataType, target: DataType, table: str, name: str, tz: str) -> Column:
@@ -131,24 +134,25 @@ def _cast(c: Column, source_type: DataType, target: DataType, table: str, name:
     if isinstance(target, DoubleType) and isinstance(source_type, (DoubleType, FloatType)):
         # NaN becomes NULL so that comparisons and fallbacks treat it as missing.
         return F.when(F.isnan(c), F.lit(None)).otherwise(c.cast("double"))
-    if isinstance(target, TimestampType) and not isinstance(source_type, TimestampType):
-        # Naive timestamps are wall-clock readings in the site's zone.
-        return F.to_utc_timestamp(c.cast("timestamp_ntz"), tz) if source_type.typeName() == "timestamp_ntz" else c.cast(target)
+    if isinstance(target, TimestampType) and source_type.typeName() in ("timestamp_ntz", "date"):
+        # Naive times and dates are wall-clock readings in the site's zone.
+        return site_instant(c.cast("timestamp_ntz"), tz)
     if isinstance(target, IntegerType) and isinstance(source_type, (DoubleType, FloatType)):
         return F.when(F.isnan(c), F.lit(None)).otherwise(c).cast("int")
     if isinstance(target, DateType) and isinstance(source_type, TimestampType):
-        return F.to_date(c)
+        return local_date(c, tz)
     return c.cast(target)
 
 
 def typed(df: DataFrame, table: str, tz: str = "UTC") -> DataFrame:
-    """Cast required columns to their declared types by name; keep extra columns as they are."""
+    """Cast known columns to their declared types by name; keep extra columns as they are."""
     schema = TABLES[table]
+    known = schema | OPTIONAL.get(table, {})
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for f in df.schema.fields:
-        if f.name in schema:
-            cols.append(_cast(F.col(f"`{f.name}`"), f.dataType, schema[f.name], table, f.name, tz).alias(f.name))
+        if f.name in known:
+            cols.append(_cast(F.col(f"`{f.name}`"), f.dataType, known[f.name], table, f.name, tz).alias(f.name))
         else:
             cols.append(F.col(f"`{f.name}`"))
     missing = [c for c in schema if c not in types]
@@ -156,6 +160,39 @@ def typed(df: DataFrame, table: str, tz: str = "UTC") -> DataFrame:
     return df.select(*cols)
 
 
+def import_report(spark: SparkSession, source: TableSource, tables: Iterable[str] | None = None) -> DataFrame:
+    """What loading a site's files gives, per table and column.
+
+    ``n_filled`` counts loaded values, ``n_unreadable`` fields that hold text which does not fit
+    the column's type and so load as NULL; ``earliest`` and ``latest`` bound the instants of time
+    columns.
+    """
+    require_valid(spark, source, tables)
+    reports = []
+    for table in tables or TABLES:
+        raw = source.read_raw(spark, source.locate(spark, table))
+        given = raw.withColumns({f"given {c}": F.col(f"`{c}`").isNotNull() for c in raw.columns})
+        loaded = typed(given, table, source.tz)
+        times = {f.name for f in loaded.schema.fields if isinstance(f.dataType, TimestampType)}
+        cells = F.array(*(F.struct(
+            F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"),
+            (F.col(f"`{c}`").isNull() & F.col(f"`given {c}`")).alias("unreadable"),
+            (F.col(f"`{c}`") if c in times else F.lit(None).cast("timestamp")).alias("instant")) for c in raw.columns))
+        # Equal values meet first, so that counting distinct ones never gathers a column.
+        values = loaded.select(F.inline(cells)).groupBy("column_name", "value").agg(
+            F.count("*").alias("n"), F.count_if("unreadable").alias("bad"), F.min("instant").alias("low"), F.max("instant").alias("high"))
+        counted = values.groupBy("column_name").agg(
+            F.sum("n").alias("n_rows"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("n_filled"),
+            F.sum("bad").alias("n_unreadable"), F.count("value").alias("n_distinct"), F.min("low").alias("earliest"), F.max("high").alias("latest"))
+        names = spark.createDataFrame([(c,) for c in raw.columns], "column_name string")
+        filled = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_filled", "n_unreadable", "n_distinct")]
+        reports.append(names.join(counted, "column_name", "left").select(F.lit(table).alias("table_name"), "column_name", *filled, "earliest", "latest"))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
 def load_tables(
     spark: SparkSession,
     directory: str,
