@@ -52,7 +52,7 @@ class Memo(dict):
 class PieceTokenizer:
     """Encodes texts with one tokenizer file; ``most_pieces`` bounds the memory of its piece table."""
 
-    def __init__(self, path: str, most_pieces: int = 300_000):
+    def __init__(self, path: str, most_pieces: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:

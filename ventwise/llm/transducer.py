@@ -117,7 +117,7 @@ class ChunkMap(NamedTuple):
 
 
 class TokenCounter:
-    def __init__(self, path: str, most_words: int = 300_000):
+    def __init__(self, path: str, most_words: int = 1_000_000):
         self.split = PieceTokenizer(path, most_words)
         model = self.split.settings["model"]
         usable = self.split.pieces is not None
