@@ -38,7 +38,14 @@ def test_ids_and_counts_equal_the_library(tokenizers_dir, name):
         assert np.frombuffer(tokenizer(path).ids(text), "<u4").tolist() == ids
         assert counter.count(text) == counter.count(text, chunk_chars=7) == len(ids)
 
+    @settings(max_examples=100, deadline=None)
+    @given(st.lists(st.text(alphabet=st.sampled_from("rstvldmeLS  ''._1\n\tß’×日"), max_size=30), max_size=20), st.integers(1, 60))
+    def check_many(texts, most_chars):
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer(path).each(texts, most_chars)]
+        assert got == [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
+
     check()
+    check_many()
     for text in ODD:
         assert counter.count(text or "", 1000) == len(library(path, text))
 

@@ -70,7 +70,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, window: int = 1024
     pieces a task keeps for refilling before it closes its open windows.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(tokenizer_path).ids
+        encode = tokenizer(tokenizer_path).each
         end = np.array([end_id], "<u4").tobytes()
         base = TaskContext.get().partitionId() << 40
         packer, pending, rows = Packer(window), {}, []
@@ -108,8 +108,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, window: int = 1024
 
         names = [c.split()[0] for c in SCHEMA.split(", ")]
         for texts in batches:
-            for doc, text in zip(texts.column(0).to_pylist(), texts.column(1).to_pylist()):
-                ids = encode(text or "") + end
+            for doc, ids in zip(texts.column(0).to_pylist(), encode(text.as_py() or "" for text in texts.column(1))):
+                ids += end
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     part = ids[4 * start:4 * (start + window)]

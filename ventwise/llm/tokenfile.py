@@ -100,7 +100,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_folder(folder)
         files.create_dir(root)
-        encode, end = tokenizer(tokenizer_path).ids, np.array([end_id], "<u4").tobytes()
+        encode, end = tokenizer(tokenizer_path).each, np.array([end_id], "<u4").tobytes()
         docs, texts, held = [], [], 0
 
         def flush() -> pa.RecordBatch:
@@ -113,9 +113,9 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
             return pa.RecordBatch.from_pylist([row])
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc, ids in zip(batch.column(0).to_pylist(), encode(text.as_py() or "" for text in batch.column(1))):
                 docs.append(doc)
-                texts.append(encode(text or "") + end)
+                texts.append(ids + end)
                 held += len(texts[-1]) // 4
                 if held >= ids_per_file:
                     yield flush()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)                     # odd, so it has an inverse modulo 2**64
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+SHORT = (2 << 20) + 1
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -40,12 +42,21 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers; those that ordinary slices need are kept."""
+    return _short_powers(base)[:n] if n <= SHORT else _powers(base, n)
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
-    if n:
-        out[0] = 1
+    out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+@cache
+def _short_powers(base: np.uint64) -> np.ndarray:
+    return _powers(base, SHORT)
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each ``values[start:end]``, from one running polynomial sum."""
     n = len(values)
