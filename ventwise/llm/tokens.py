@@ -100,7 +100,7 @@ class PieceTable:
 
     def __init__(self, known: Memo, bits: int = 21, most_ids: int = 1 << 23):
         self.known, self.shift, self.most_ids = known, np.uint64(64 - bits), most_ids
-        self.hashes, self.first, self.count = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.int64), np.zeros(1 << bits, np.int64)
+        self.hashes, self.first, self.count = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.int32), np.zeros(1 << bits, np.int32)
         self.clear()
 
     def clear(self) -> None:
@@ -114,7 +114,7 @@ class PieceTable:
             self.clear()
         hashes = span_hashes(data, starts, ends)
         slot = (hashes >> self.shift).astype(np.int64)
-        first, count = self.first[slot], self.count[slot]
+        first, count = self.first[slot].astype(np.int64), self.count[slot].astype(np.int64)
         missing = np.flatnonzero(self.hashes[slot] != hashes)
         if len(missing):
             new, at, back = np.unique(hashes[missing], return_index=True, return_inverse=True)
@@ -136,7 +136,7 @@ class PieceTable:
 class PieceTokenizer:
     """Encodes texts with one tokenizer file; ``most_pieces`` bounds the memory of its piece table."""
 
-    def __init__(self, path: str, most_pieces: int = 1_000_000):
+    def __init__(self, path: str, most_pieces: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)                     # odd, so it has an inverse modulo 2**64
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-SHORT = (2 << 20) + 1
+SHORT = 1 << 18
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -42,7 +42,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    """The first ``n`` powers; those that ordinary slices need are kept."""
+    """The first ``n`` powers; those that short slices need are kept."""
     return _short_powers(base)[:n] if n <= SHORT else _powers(base, n)
 
 
