@@ -13,7 +13,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import T0, hours, merge, one_stay, resp, rows_of, study
+from clinical_rows import T0, hours, merge, one_stay, resp, rows_of, study
 from ventwise.plans import cohort as C
 from ventwise.plans import indicators as I
 from ventwise.plans import landmarks as L

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import hours, resp, table
+from clinical_rows import hours, resp, table
 from ventwise import jobs
 from ventwise.operators.runs import final_run_start
 from ventwise.functions.support import ON, support_state

@@ -10,7 +10,7 @@ import tempfile
 
 import pytest
 
-from conftest import one_stay, resp, study
+from clinical_rows import one_stay, resp, study
 from ventwise.functions.time import site_instant
 from ventwise.plans.cohort import encounter_rollup
 from ventwise.sources.sinks import write_csv
