@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-import random
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from corpus_rows import ODD
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -25,15 +26,6 @@ def tokenizers_dir() -> str:
     return os.environ["TOKENIZER_DIR"]
 
 
-def words(seed: int, n: int) -> str:
-    draw = random.Random(seed)
-    return " ".join("".join(draw.choices("abcdeghiklmnoprstu", k=draw.randint(2, 7))) for _ in range(n))
-
-
-# Null, empty, blank, one word, very long, marks, accents, a repeated row, and special strings inside a text.
-ODD = [None, "", " \n\t ", "word", words(1, 30_000), "!!! ... don't __ 12 345 a  b", "Ünïcöde ǅ İ ²½ 日本語 ٣", words(2, 40), words(2, 40), "x<|endoftext|>y \x1c z" + "q" * 3000]
-
-
 @pytest.fixture
 def odd_documents(spark):
     """Odd texts with an id that is null once and repeated once, and columns named like an operator's own."""

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from conftest import words
+from corpus_rows import words
 from ventwise.llm.components import components
 from ventwise.llm.decontamination import find_contamination
 from ventwise.llm.repeats import remove_repeats

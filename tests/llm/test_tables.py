@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from conftest import words
+from corpus_rows import words
 from ventwise.llm.archives import read_archives, record, write_archives
 from ventwise.llm.neighbours import nearest_neighbours
 from ventwise.llm.quality import score_quality, train_quality

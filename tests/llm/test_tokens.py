@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from conftest import ODD, words
+from corpus_rows import ODD, words
 from ventwise.llm.packing import Packer, pack_documents
 from ventwise.llm.storage import stored, work_folder
 from ventwise.llm.tokenfile import TokenFile, encode_file, pack_block, read_token_files, unpack_block, write_token_files
