@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from corpus_rows import words
+from corpus_rows import regular_words, words
 from ventwise.llm.components import components
 from ventwise.llm.decontamination import find_contamination
 from ventwise.llm.repeats import remove_repeats
@@ -105,6 +105,12 @@ def test_repeated_passages_go_from_later_documents(spark, odd_documents, window,
     assert sorted(got, key=repr) == sorted(shorten(docs, window), key=repr)
 
 
+def test_texts_that_differ_in_one_regular_word_are_no_repeats(spark):
+    rest = " ".join(words(5, 12).split())
+    docs = spark.createDataFrame([(i, f"{w} {rest}") for i, w in enumerate(regular_words(1024))], "doc_id long, text string")
+    assert [r.n_removed for r in remove_repeats(docs).collect()] == [0, 0]
+
+
 def test_texts_without_repeats_come_back_unchanged(odd_documents, no_documents):
     got = remove_repeats(odd_documents)
     assert set(got.columns) == set(odd_documents.columns) | {"n_removed"}

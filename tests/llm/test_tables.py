@@ -17,7 +17,7 @@ from ventwise.llm.archives import read_archives, record, write_archives
 from ventwise.llm.neighbours import nearest_neighbours
 from ventwise.llm.quality import score_quality, train_quality
 from ventwise.llm.sharding import shard_documents
-from ventwise.llm.storage import stored, work_folder
+from ventwise.llm.storage import drawn, numbered, stored, work_folder
 
 
 def test_classifier_tells_unseen_texts_apart(spark, odd_documents, no_documents):
@@ -33,6 +33,19 @@ def test_classifier_tells_unseen_texts_apart(spark, odd_documents, no_documents)
     assert not train_quality(docs.where("false")).any()
 
 
+def test_a_tiny_share_of_all_hashes_still_draws_its_rows(spark):
+    share, rows = 16_000 / 1e11, spark.range(-1000, 1000).select((F.col("id") * (1 << 31)).alias("hashed"))      # hashes near zero
+    assert rows.where(drawn("hashed", share)).count() == int(share * (1 << 62)) // (1 << 31) + 1
+    assert rows.where(drawn("hashed", 2.0)).count() == 2000
+
+
+def test_numbers_have_no_gaps_and_follow_the_order(spark):
+    rows = spark.range(3000).select(F.pmod(F.xxhash64("id"), F.lit(50)).alias("a"), "id").repartition(7)
+    got = numbered(rows, "a", F.desc("id"), folder=work_folder(spark, "order")).collect()
+    assert [(r.a, r.id) for r in sorted(got, key=lambda r: r.number)] == sorted(((r.a, r.id) for r in got), key=lambda x: (x[0], -x[1]))
+    assert sorted(r.number for r in got) == list(range(3000))
+
+
 def test_shards_are_even_and_stable(spark, odd_documents, no_documents):
     docs = spark.range(5003).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     before = {r.doc_id: r for r in shard_documents(docs).collect()}

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from corpus_rows import ODD, words
+from corpus_rows import ODD, regular_words, words
 from ventwise.llm.packing import Packer, pack_documents
 from ventwise.llm.storage import stored, work_folder
 from ventwise.llm.tokenfile import TokenFile, encode_file, pack_block, read_token_files, unpack_block, write_token_files
@@ -50,6 +50,13 @@ def test_ids_and_counts_equal_the_library(tokenizers_dir, name):
         assert counter.count(text or "", 1000) == len(library(path, text))
 
 
+@pytest.mark.parametrize("name", FILES)
+@pytest.mark.parametrize("length", [1024, 4096])
+def test_regular_words_keep_their_own_ids(tokenizers_dir, name, length):
+    path, pair = os.path.join(tokenizers_dir, name), regular_words(length)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer(path).each(pair)] == [library(path, w) for w in pair]
+
+
 def test_counts_of_odd_documents(odd_documents, no_documents, tokenizers_dir):
     path = os.path.join(tokenizers_dir, FILES[0])
     got = sorted(map(tuple, count_tokens(odd_documents, path).collect()), key=repr)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ventwise.llm.storage import stored, work_folder
+from ventwise.llm.storage import drawn, stored, work_folder
 
 
 class Router(NamedTuple):
@@ -159,7 +159,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, id_col: str =
     width, total = lengths[0]
     rows = rows.where(F.size("v") == width)
     parts = min(most_parts, 1 << max(0, (total // rows_per_part).bit_length() - 1))
-    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(min(1.0, sample_rows / total) * (1 << 20))
+    draw = drawn(F.xxhash64("id"), sample_rows / total)
 
     def fit(table: pa.Table) -> pa.Table:
         x = np.array(table.sort_by("id")["v"].combine_chunks().flatten()).reshape(-1, width)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ventwise.llm.storage import drawn
 from ventwise.llm.words import SPACE, mix, span_hashes, text_slices
 
 # Byte classes: 0 white space, 1 upper case, 2 lower case and all non-ASCII letters, 3 digit; every other mark is its own.
@@ -89,8 +90,7 @@ def train_quality(labelled: DataFrame, bits: int = 18, most_rows: int = 16_000,
     """
     rows = labelled.where(F.col(label_col).isNotNull()).select(F.xxhash64(F.col(key_col)).alias("draw"), F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
     total = rows.count()
-    share = min(1.0, most_rows / max(1, total))
-    rows = rows.where(F.pmod("draw", F.lit(1 << 20)) < int(share * (1 << 20)))
+    rows = rows.where(drawn("draw", most_rows / max(1, total)))
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by("draw").combine_chunks()
@@ -103,6 +103,8 @@ def train_quality(labelled: DataFrame, bits: int = 18, most_rows: int = 16_000,
 
     shard = F.pmod(F.shiftright("draw", 24), F.lit(shards)).alias("shard")
     models = rows.select(shard, "*").groupBy("shard").applyInArrow(fit, "weights binary").collect()     # one model per shard
+    if total and not models:
+        raise RuntimeError("no labelled row was drawn to learn from")
     return np.mean([np.frombuffer(m.weights, np.float32) for m in models], axis=0) if models else np.zeros((1 << bits) + 1, np.float32)
 
 

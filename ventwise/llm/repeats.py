@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ventwise.llm.storage import open_folder, work_folder
-from ventwise.llm.words import span_hashes, text_slices, word_spans
+from ventwise.llm.words import run_hashes, span_hashes, text_slices, word_spans
 
 NO_ID = np.iinfo(np.int64).max                            # rows without an id yield to all others
 PAYLOAD = "slice string, part int, hashes binary, docs binary, base long"
@@ -63,7 +63,7 @@ class Slice:
 
     def grouped(self, at: np.ndarray, size: int):
         """Distinct run hashes in order, each run's place among them, and the order and bounds of equal runs."""
-        found = span_hashes(self.hashes, at, at + size)
+        found = run_hashes(self.hashes, at, size)
         order = np.argsort(found, kind="stable")
         ranked = found[order]
         edge = np.ones(len(ranked), bool)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ventwise.plans.study import shared_folder
 
@@ -29,3 +30,23 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:/"):
         uri = "file:///" + uri[len("file:"):].lstrip("/")
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def drawn(hashed: Column | str, share: float) -> Column:
+    """Whether a row's 64-bit hash falls in a share of all hashes, however small that share is."""
+    return F.pmod(hashed, F.lit(1 << 62)) < F.lit(int(min(1.0, share) * (1 << 62)))
+
+
+def numbered(rows: DataFrame, *order: Column | str, folder: str, name: str = "number") -> DataFrame:
+    """Number all rows from 0, without gaps, in the given order.
+
+    Rows are sorted in ranges and stored; each range then counts on from those before it, so
+    no task holds more than its range.
+    """
+    seq = F.monotonically_increasing_id()                 # partition and row within it
+    placed = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__seq", seq), folder)
+    part = F.shiftright("__seq", 33)
+    sizes = placed.groupBy(part.alias("__part")).agg(F.count("*").alias("n"))
+    before = sizes.select("__part", (F.sum("n").over(Window.orderBy("__part")) - F.col("n")).alias("__before"))     # one row per range
+    return placed.withColumn("__part", part).join(before, "__part") \
+        .withColumn(name, F.col("__before") + F.col("__seq").bitwiseAND(F.lit((1 << 33) - 1))).drop("__seq", "__part", "__before")

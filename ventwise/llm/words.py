@@ -9,9 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BASE = np.uint64(0x9E3779B97F4A7C15)                     # odd, so it has an inverse modulo 2**64
-INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-SHORT = 1 << 18
+STEP = np.uint64(0x9E3779B97F4A7C15)                     # odd, so multiplying loses nothing
+SHORT = 1 << 12
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -41,28 +40,46 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def powers(base: np.uint64, n: int) -> np.ndarray:
-    """The first ``n`` powers; those that short slices need are kept."""
-    return _short_powers(base)[:n] if n <= SHORT else _powers(base, n)
-
-
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+def _multipliers(first: int, end: int) -> np.ndarray:
+    return mix(np.arange(first + 1, end + 1, dtype=np.uint64) * STEP) | np.uint64(1)
 
 
 @cache
-def _short_powers(base: np.uint64) -> np.ndarray:
-    return _powers(base, SHORT)
+def _near_multipliers() -> np.ndarray:
+    return _multipliers(0, SHORT)
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each ``values[start:end]``, from one running polynomial sum."""
-    n = len(values)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers(BASE, n), out=total[1:])
-    return mix((total[ends] - total[starts]) * powers(INVERSE, n + 1)[starts])
+    """64-bit hash of each ``values[start:end]``; spans ascend and do not overlap.
+
+    Every place in a span has a random multiplier of its own.  A polynomial in one base would
+    give long texts of a regular pattern equal hashes, whatever the base.
+    """
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    begin = np.zeros(len(values), np.int64)
+    begin[starts] = starts
+    place = np.arange(len(values)) - np.maximum.accumulate(begin)
+    factor = _near_multipliers()[np.minimum(place, SHORT - 1)]
+    far = np.flatnonzero(place >= SHORT)
+    if len(far):
+        factor[far] = _multipliers(SHORT, int(place.max()) + 1)[place[far] - SHORT]
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * factor, out=total[1:])
+    return mix(total[ends] - total[starts])
+
+
+def run_hashes(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """64-bit hash of the ``size`` hashes from each place in ``at``, joined from runs of 1, 2, 4, ... of them."""
+    out, done, run, width = np.zeros(len(at), np.uint64), 0, hashes, 1
+    while True:
+        if size & width:
+            out = mix(out * STEP + run[at + done])
+            done += width
+        width *= 2
+        if width > size:
+            return out
+        run = mix(run[:-(width // 2)] * STEP + run[width // 2:])
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
