@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ventwise.llm.archives import read_archives, write_archives
 from ventwise.llm.decontamination import find_contamination
+from ventwise.llm.manifest import digest_fields, fold, merkle_proofs, path_digest
 from ventwise.llm.neighbours import nearest_neighbours
 from ventwise.llm.packing import pack_documents
 from ventwise.llm.quality import score_quality, train_quality
@@ -98,3 +99,16 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 2048."""
     return count_tokens(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, tried on the table with one length in seven tampered with."""
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    fields = lambda n_chars: digest_fields("doc_id", "source", "lang", n_chars, "text")
+    documents = _table(spark, data_dir, "documents")
+    found = F.when(changed & F.col("n_chars").isNotNull(), fields(F.col("n_chars") + 1))
+    leaves = documents.select("doc_id", "lang", fields("n_chars").alias("leaf"), found.alias("found"))
+    proofs = merkle_proofs(leaves, "lang", "doc_id")
+    folded = fold(F.coalesce("found", "leaf"))
+    return proofs.select("doc_id", "leaf", "subroot", "root", path_digest().alias("proof_sha256"), folded.alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
