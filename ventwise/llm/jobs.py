@@ -12,6 +12,7 @@ from ventwise.llm.neighbours import nearest_neighbours
 from ventwise.llm.packing import pack_documents
 from ventwise.llm.quality import score_quality, train_quality
 from ventwise.llm.repeats import remove_repeats
+from ventwise.llm.resampling import resample
 from ventwise.llm.sharding import shard_documents
 from ventwise.llm.simhash import near_duplicates
 from ventwise.llm.storage import stored, work_folder
@@ -112,3 +113,8 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = fold(F.coalesce("found", "leaf"))
     return proofs.select("doc_id", "leaf", "subroot", "root", path_digest().alias("proof_sha256"), folded.alias("folded_root")) \
         .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter of all documents drawn for its likeness to the benchmark texts, with every document's weight."""
+    return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -82,9 +82,9 @@ def run_hashes(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
         run = mix(run[:-(width // 2)] * STEP + run[width // 2:])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every whitespace-separated word, and each row's first word number."""
-    inside = ~SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and each row's first word number; ``apart`` marks the bytes between words."""
+    inside = ~apart[data]
     edge = inside.copy()
     edge[1:] &= ~inside[:-1]
     at = offsets[:-1][offsets[:-1] < len(data)]
