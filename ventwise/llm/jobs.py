@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ventwise.llm.archives import read_archives, write_archives
 from ventwise.llm.decontamination import find_contamination
 from ventwise.llm.manifest import digest_fields, fold, merkle_proofs, path_digest
+from ventwise.llm.minhash import minhash_duplicates
 from ventwise.llm.neighbours import nearest_neighbours
 from ventwise.llm.packing import pack_documents
 from ventwise.llm.quality import score_quality, train_quality
@@ -118,3 +119,8 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter of all documents drawn for its likeness to the benchmark texts, with every document's weight."""
     return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their word shingles, and the one of each that stays."""
+    return minhash_duplicates(_table(spark, data_dir, "documents"))
