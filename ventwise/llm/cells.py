@@ -16,18 +16,16 @@ from pyspark.sql import functions as F
 
 from ventwise.llm.storage import stored
 
-# Given the data of some rows, returns a function of a row and of candidate rows: which candidates are close.
-Measure = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
+Near = Callable[[int, np.ndarray], np.ndarray]            # of a row and of candidate rows: which candidates are close
+Measure = Callable[[pa.Array], Near]                      # of the data of all those rows
 CELL = ["group", "i", "j"]
 
 
-def spanning_links(near: Callable[[int, np.ndarray], np.ndarray], tied: np.ndarray) -> list[tuple[int, int]]:
+def spanning_links(near: Near, rows: np.ndarray, tied: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect what is close; ``tied`` rows are connected with each other already."""
-    links, left, held = [], np.flatnonzero(~tied), np.flatnonzero(tied)
+    links, left, held = [], rows[~tied], rows[tied]
     if len(held):
-        for row in left:
-            hit = held[near(row, held)][:1]
-            links += [(row, h) for h in hit]
+        links += [(row, hit) for row in left for hit in held[near(row, held)][:1]]
     queue: list[int] = []
     while len(left):
         if not queue:
@@ -43,9 +41,9 @@ def spanning_links(near: Callable[[int, np.ndarray], np.ndarray], tied: np.ndarr
 def _search(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
     """Links of all cells; rows come sorted by cell."""
     def links(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
-        node, tied, data = table["node"].to_numpy(), table["tied"].to_numpy(), table["data"].to_pylist()
-        found = [(node[a + x], node[a + y]) for a, b in zip(bounds, bounds[1:]) if b > a + 1 for x, y in spanning_links(measure(data[a:b]), tied[a:b])]
-        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+        node, tied, near = table["node"].to_numpy(), table["tied"].to_numpy(), measure(table["data"].combine_chunks())
+        found = [link for a, b in zip(bounds, bounds[1:]) if b > a + 1 for link in spanning_links(near, np.arange(a, b), tied[a:b])]
+        return pa.RecordBatch.from_arrays([pa.array([node[link[i]] for link in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     held: list[pa.RecordBatch] = []
     last = None
@@ -72,14 +70,15 @@ def _search(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.
 def _with_pivot(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
     """Whether each row is close to its group's pivot."""
     for batch in batches:
-        close = [bool(measure([a, b])(0, np.array([1]))[0]) for a, b in zip(batch.column("data").to_pylist(), batch.column("pivot_data").to_pylist())]
+        n, near = len(batch), measure(pa.concat_arrays([batch.column("data"), batch.column("pivot_data")]))
+        close = [bool(near(row, np.array([row + n]))[0]) for row in range(n)]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("group", "node", "weight", "pivot")), pa.array(close, pa.bool_())], ["group", "node", "weight", "pivot", "tied"])
 
 
 def links_in_groups(groups: DataFrame, data: DataFrame, measure: Measure, most: int, folder: str) -> DataFrame:
     """Links ``a``-``b`` that connect, within every group, all nodes that are close by ``measure``.
 
-    ``groups`` has ``group``, ``node`` and ``weight``, ``data`` one binary ``data`` per node.
+    ``groups`` has ``group``, ``node`` and ``weight``, ``data`` one ``data`` per node.
     A cell holds nodes of a total weight of about ``2 * most``.
     """
     shared = stored(groups.groupBy("group").agg(F.count("*").alias("n"), F.sum("weight").alias("total"), F.min("node").alias("pivot")).where("n > 1"), f"{folder}/groups")

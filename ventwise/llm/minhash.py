@@ -25,7 +25,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 BANDS, ROWS = 20, 4                                       # a pair at 85 % overlap shares no band once in 2.5 million
 ODD, ADD = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1), mix(np.arange(1000, 1000 + BANDS * ROWS, dtype=np.uint64))
-SKETCH = "id long, n_shingles long, node long, bands array<long>, signature binary, shingles binary"
+SKETCH = "id long, text string, n_shingles long, same long, bands array<long>, signature binary"
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle: int) -> list[np.ndarray]:
@@ -48,27 +48,27 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Reco
         for start, end, data, offsets in text_slices(batch.column(1)):
             sets = shingle_sets(LOWER[data], offsets, shingle)
             full = [i for i, s in enumerate(sets) if len(s)]
-            bands, signatures, nodes = [None] * len(sets), [None] * len(sets), np.zeros(len(sets), np.int64)
+            bands, signatures, same = [None] * len(sets), [None] * len(sets), np.zeros(len(sets), np.int64)
             if full:
                 least = minima([sets[i] for i in full])
                 keys = run_hashes(least.ravel(), np.arange(0, least.size, ROWS), ROWS).reshape(-1, BANDS) + np.arange(BANDS, dtype=np.uint64)
                 for i, key, low in zip(full, keys.view(np.int64), least.astype(np.uint8)):
                     bands[i], signatures[i] = key, low.tobytes()
-                nodes[full] = [(mix(s).sum(dtype=np.uint64) + np.uint64(len(s))).view(np.int64) for s in (sets[i] for i in full)]
+                same[full] = [(mix(s).sum(dtype=np.uint64) + np.uint64(len(s))).view(np.int64) for s in (sets[i] for i in full)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(start, end - start), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes), pa.array(bands, pa.list_(pa.int64())),
-                 pa.array(signatures, pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "n_shingles", "node", "bands", "signature", "shingles"])
+                [*(batch.column(i).slice(start, end - start) for i in (0, 1)), pa.array([len(s) for s in sets], pa.int64()), pa.array(same),
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())], ["id", "text", "n_shingles", "same", "bands", "signature"])
 
 
-def similar_signatures(data: list[bytes], least: int):
+def similar_signatures(data: pa.Array, least: int):
     """Rows whose signatures agree in at least ``least`` places."""
-    low = np.frombuffer(b"".join(data), np.uint8).reshape(len(data), -1)
+    low = np.frombuffer(b"".join(data.to_pylist()), np.uint8).reshape(len(data), -1)
     return lambda row, others: (low[others] == low[row]).sum(axis=1) >= least
 
 
-def similar_sets(data: list[bytes], percent: int):
-    """Rows whose sets have at least ``percent`` of their union in common."""
-    sets = [np.frombuffer(d, np.uint64) for d in data]
+def similar_texts(texts: pa.Array, shingle: int, percent: int):
+    """Rows whose shingle sets have at least ``percent`` of their union in common."""
+    sets = [s for _, _, data, offsets in text_slices(texts) for s in shingle_sets(LOWER[data], offsets, shingle)]
     sizes = np.array([len(s) for s in sets])
 
     def near(row: int, others: np.ndarray) -> np.ndarray:
@@ -106,21 +106,21 @@ def minhash_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 85
     folder = work_folder(documents.sparkSession, "minhash")
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = stored(texts.mapInArrow(lambda b: _sketch(b, shingle), SKETCH).withColumn("row", F.monotonically_increasing_id()), f"{folder}/sketches")
-    distinct = stored(rows.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("id").alias("first")), f"{folder}/distinct")
 
-    # Equal sets are one node; its data stands in the first row that has it.
-    sketch = stored(distinct.select("row").join(rows.select("row", "node", "n_shingles", "bands", "signature"), "row"), f"{folder}/nodes")
+    # The first row with a set stands for all that have it.
+    distinct = stored(rows.where("n_shingles > 0").groupBy("same").agg(F.min("row").alias("node"), F.min("id").alias("first")), f"{folder}/distinct")
+    sketch = stored(distinct.select("node").join(rows.select(F.col("row").alias("node"), "n_shingles", "bands", "signature"), "node"), f"{folder}/nodes")
     buckets = sketch.select(F.explode("bands").alias("group"), "node", F.lit(1).cast("long").alias("weight"))
     likely = links_in_groups(buckets, sketch.select("node", F.col("signature").alias("data")), lambda d: similar_signatures(d, 3 * BANDS * ROWS // 5), most_rows, f"{folder}/bands")
     clusters = components(likely)
     members = clusters.select(F.col("component").alias("group"), "node").union(clusters.select("component", "component").distinct())
-    members = stored(members.join(sketch.select("node", "row", F.col("n_shingles").alias("weight")), "node"), f"{folder}/members")
-    sets = members.select("node", "row").join(rows.select("row", F.col("shingles").alias("data")), "row").select("node", "data")
-    links = links_in_groups(members.select("group", "node", "weight"), sets, lambda d: similar_sets(d, percent), most_shingles, f"{folder}/clusters")
+    members = stored(members.join(sketch.select("node", F.col("n_shingles").alias("weight")), "node").select("group", "node", "weight"), f"{folder}/members")
+    links = links_in_groups(members, rows.select(F.col("row").alias("node"), F.col("text").alias("data")), lambda d: similar_texts(d, shingle, percent), most_shingles, f"{folder}/clusters")
 
-    named = distinct.join(components(links).withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").select("node", "first", F.coalesce("component", "node").alias("component"))
+    groups = components(links).select(F.col("node").alias("of"), "component")
+    named = distinct.join(groups, F.col("node") == F.col("of"), "left").select("same", "first", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = stored(named.join(least, "component").select("node", "component_id"), f"{folder}/named")
-    found = rows.where("n_shingles > 0").select("id", "n_shingles", "node").join(named, "node").select("id", "n_shingles", "component_id")
+    named = stored(named.join(least, "component").select("same", "component_id"), f"{folder}/named")
+    found = rows.where("n_shingles > 0").select("id", "n_shingles", "same").join(named, "same").select("id", "n_shingles", "component_id")
     alone = rows.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
     return found.union(alone).select(F.col("id").alias(id_col), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"))
