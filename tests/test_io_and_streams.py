@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import random
 import tempfile
@@ -18,7 +19,7 @@ from ventwise.plans.study import Study
 from ventwise.sources import sinks
 from ventwise.sources.schemas import TABLES
 from ventwise.sources.tables import TableValidationError, load_tables, validate_tables, TableSource
-from ventwise.streaming.support_state import device_state_stream, final_liberation_stream
+from ventwise.streaming.support_state import advance_liberation, device_state_stream, final_liberation_stream, liberation_state
 
 
 def _site(spark, tables: dict) -> str:
@@ -144,32 +145,43 @@ def test_plans_stay_on_the_jvm_and_avoid_pair_explosions(spark, data_dir):
             assert bad not in plan
 
 
-def test_late_records_move_and_cancel_liberation(spark):
-    import time
-    folder = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    batches = [
-        [resp("s", 0, "imv"), resp("s", 10, "room air"), resp("s", 20, "room air")],   # liberated at 10
-        [resp("s", 15, "imv")],                                                        # late ON: moves to 20
-        [resp("s", 25, "cpap")],                                                       # ON after: cancelled
-        [resp("s", 30, "nasal cannula"), resp("s", 27, "face mask")],                  # liberated again at 27
-        [resp("s", 27, "imv")],                                                        # ON wins the tie: 30
+def test_each_call_goes_on_where_the_last_one_stopped(spark):
+    folder, work = tempfile.mkdtemp(prefix="stream-", dir="/tmp"), tempfile.mkdtemp(prefix="work-", dir="/tmp")
+    arrivals = [
+        ([resp("s", 0, "imv"), resp("s", 10, "room air"), resp("s", 20, "room air")], hours(10)),
+        ([resp("s", 15, "imv")], hours(20)),                                           # late ON: moves to 20
+        ([resp("s", 25, "cpap"), resp("t", 1, "face mask")], None),                    # ON after: cancelled
+        ([resp("s", 30, "nasal cannula"), resp("s", 27, "face mask")], hours(27)),     # liberated again
+        ([resp("s", 27, "imv"), resp("s", 5, "imv")], hours(30)),                      # ON wins the tie; an older ON changes nothing
     ]
-    expected = [hours(10), hours(20), None, hours(27), hours(30)]
-    for i, rows in enumerate(batches):
+    latest = lambda: {r.hospitalization_id: r.liberated_dttm for r in final_liberation_stream(spark, folder, work).collect()}
+    for i, (rows, expected) in enumerate(arrivals):
         table(spark, "respiratory_support", rows).coalesce(1).write.parquet(f"{folder}/part={i}")
-        time.sleep(1.1)   # distinct modification times keep the arrival order
-    work = tempfile.mkdtemp(prefix="work-", dir="/tmp")
-    got = final_liberation_stream(spark, folder, work, max_files_per_trigger=1).collect()
-    assert [(r.hospitalization_id, r.liberated_dttm) for r in got] == [("s", expected[-1])]
-    # replay the same arrivals one prefix at a time to check each intermediate answer
-    for n in range(1, len(batches) + 1):
-        sub = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-        for i, rows in enumerate(batches[:n]):
-            table(spark, "respiratory_support", rows).coalesce(1).write.parquet(f"{sub}/part={i}")
-            time.sleep(1.1)
-        r = final_liberation_stream(spark, sub, tempfile.mkdtemp(prefix="work-", dir="/tmp"),
-                                    max_files_per_trigger=1).collect()[0]
-        assert r.liberated_dttm == expected[n - 1], n
+        assert latest() == {"s": expected} | ({"t": hours(1)} if i >= 2 else {})
+    (run,) = glob.glob(f"{work}/final-liberation-*")
+    assert len(glob.glob(f"{run}/state/v=*")) == len(arrivals)                         # nothing was read twice
+    assert latest()["s"] == hours(30)                                                  # nor without new files
+
+    # A batch whose version was written but not committed runs again.
+    for name in glob.glob(f"{run}/checkpoint/commits/{len(arrivals) - 1}") + glob.glob(f"{run}/checkpoint/commits/.{len(arrivals) - 1}.crc"):
+        os.remove(name)
+    assert latest() == {"s": hours(30), "t": hours(1)}
+
+
+def test_versions_keep_every_stay_and_replay_alike(spark):
+    draw, folder = random.Random(2), tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    seen = []
+    for batch_id in range(12):                                                         # past a version with all stays
+        rows = [(f"s{draw.randrange(9)}", hours(draw.randrange(60)), draw.random() < 0.3) for _ in range(6)]
+        batch = spark.createDataFrame(rows, "hospitalization_id string, recorded_dttm timestamp, is_on boolean")
+        seen += rows
+        for _ in range(1 + (batch_id in (4, 10))):
+            advance_liberation(batch, batch_id, folder)
+    want = set()
+    for stay in {s for s, _, _ in seen}:
+        last = max((t for s, t, on in seen if s == stay and on), default=None)
+        want |= {(s, t, on) for s, t, on in seen if s == stay and (last is None or t > last or (on and t == last))}
+    assert {tuple(r) for r in liberation_state(spark, folder).select("hospitalization_id", "recorded_dttm", "is_on").collect()} == want
 
 
 def test_release_removes_only_the_study_folder(spark, data_dir):

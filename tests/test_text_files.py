@@ -65,6 +65,12 @@ def test_unreadable_values_are_reported(spark):
     assert got == {"hospitalization_id": (3, 3, 0, 3), "recorded_dttm": (3, 1, 1, 1), "device_category": (3, 2, 0, 1)}
 
 
+def test_both_readings_of_a_repeated_hour_are_distinct(spark, session_zone):
+    folder = _site("patient", ["patient_id", "death_dttm"], ["1", "2024-11-03 01:30:00-05:00"], ["2", "2024-11-03 01:30:00-06:00"])
+    report = import_report(spark, TableSource(folder, "csv"), ["patient"], validate=False)
+    assert {r.column_name: r.n_distinct for r in report.collect()}["death_dttm"] == 2
+
+
 def test_written_files_open_in_any_csv_reader(spark):
     rows = one_stay()
     rows["respiratory_support"] = [resp("h1", 0)]

@@ -18,6 +18,7 @@ from ventwise.plans import indicators as I
 from ventwise.plans import landmarks as L
 from ventwise.plans import providers as P
 from ventwise.plans import reports as R
+from ventwise.plans import variation as V
 from ventwise.plans.study import Study, StudyParams, shared_folder
 from ventwise.sources import sinks
 from ventwise.sources.tables import TableSource, import_report, validate_tables as _validate
@@ -131,6 +132,10 @@ def final_liberation(spark, data_dir, params=None):
     return C.final_liberation(study(spark, data_dir, params))
 
 
+def support_episodes(spark, data_dir, params=None):
+    return C.support_episodes(study(spark, data_dir, params))
+
+
 def ventilator_free_days(spark, data_dir, params=None):
     return C.ventilator_free_days(study(spark, data_dir, params))
 
@@ -301,6 +306,14 @@ def case_mix_adjusted_outcomes(spark, data_dir, params=None):
     return R.case_mix_adjusted_outcomes(study(spark, data_dir, params))
 
 
+def practice_variation(spark, data_dir, params=None):
+    return V.practice_variation(study(spark, data_dir, params))
+
+
+def provider_exposure(spark, data_dir, params=None):
+    return V.provider_exposure(study(spark, data_dir, params))
+
+
 def qc_summary(spark, data_dir, params=None):
     return R.qc_summary(study(spark, data_dir, params))
 

@@ -17,11 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ventwise.functions.support import ON, category_is, code_has_prefix, is_one, select_observations, support_state
-from ventwise.functions.time import DAY_US, floor_div, local_date, plus_days, plus_hours, us
+from ventwise.functions.support import OFF, ON, category_is, code_has_prefix, is_one, select_observations, support_state
+from ventwise.functions.time import DAY_US, HOUR_US, floor_div, local_date, plus_days, plus_hours, us
 from ventwise.operators.asof import asof_lookup
 from ventwise.operators.intervals import link_intervals
-from ventwise.operators.runs import final_run_start
+from ventwise.operators.runs import final_run_start, state_runs
 from ventwise.plans.study import Study
 
 LOCATION_COLS = ["location_category", "location_type", "hospital_id", "hospital_type"]
@@ -283,6 +283,20 @@ def final_liberation(st: Study) -> DataFrame:
     )
 
 
+def support_episodes(st: Study) -> DataFrame:
+    """Every spell on and off invasive support between ventilation start and censoring, in order.
+
+    A spell lasts until the next one begins, the last until censoring; there is
+    no minimum duration.  So reintubations are the ON spells after the first,
+    and ventilator hours the sum over ON spells.
+    """
+    runs = state_runs(records_in_window(st), "encounter_block", "recorded_dttm", F.col("state") == ON, st.params.asof_bucket_h)
+    end = F.coalesce("next_start", "censor_dttm")
+    return runs.join(cohort_core(st).select("encounter_block", "censor_dttm"), "encounter_block").select(
+        "encounter_block", F.col("run_no").alias("episode_no"), F.when(F.col("is_on"), ON).otherwise(OFF).alias("state"),
+        F.col("run_start").alias("start_dttm"), end.alias("end_dttm"), ((us(end) - us("run_start")) / HOUR_US).alias("hours"))
+
+
 def _score(died: F.Column, confirmed: F.Column, t0: str, liberated: str, horizon: int) -> F.Column:
     x = F.least(floor_div(us(liberated) - us(t0), DAY_US), F.lit(horizon))
     return F.when(died | ~confirmed, F.lit(0)).otherwise(F.greatest(F.lit(0), F.lit(horizon) - x)).cast("int")

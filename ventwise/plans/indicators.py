@@ -3,8 +3,9 @@
 Measurements are re-keyed to cohort encounters, tagged with the landmark day
 whose half-open 24-hour interval contains them (an integer bucket, so there is
 no range-join fan-out), reduced per ``(encounter, day)`` with partial
-aggregation and only then joined to the at-risk days.  Each indicator returns
-one pooled ``(n_applicable, n_delivered)`` row.
+aggregation and only then joined to the at-risk days.  Each practice has a
+table of the days it applies to, with ``delivered``, and an indicator that
+pools them into one ``(n_applicable, n_delivered)`` row.
 """
 
 from __future__ import annotations
@@ -120,13 +121,12 @@ def labs_by_landmark_day(st: Study) -> DataFrame:
         .select("encounter_block", "day", "lab_category", "lab_value_numeric", "lab_collect_dttm")
 
 
-def _counts(df: DataFrame, delivered: F.Column) -> DataFrame:
-    return df.agg(F.count("*").cast("long").alias("n_applicable"),
-                  F.coalesce(F.sum(F.when(delivered, 1).otherwise(0)), F.lit(0)).cast("long").alias("n_delivered"))
+def _applicable(df: DataFrame, delivered: F.Column) -> DataFrame:
+    return df.select("encounter_block", "day", F.coalesce(delivered, F.lit(False)).alias("delivered"))
 
 
-def proning_indicator(st: Study) -> DataFrame:
-    """Severe-hypoxaemia at-risk days, and those with any prone position event that day."""
+def proning_days(st: Study) -> DataFrame:
+    """Severe-hypoxaemia at-risk days; delivered with any prone position event that day."""
     p = st.params
     applicable = worst_oxygenation_by_day(st).where(
         (F.col("worst_pf") <= p.pf_max) & (F.col("peep_at_worst_pf") >= p.peep_min))
@@ -134,35 +134,56 @@ def proning_indicator(st: Study) -> DataFrame:
         .select("hospitalization_id", "recorded_dttm")
     prone_days = _by_day(st, prone, "recorded_dttm").select("encounter_block", "day").distinct() \
         .withColumn("__prone", F.lit(True))
-    return _counts(applicable.join(prone_days, ["encounter_block", "day"], "left"), F.col("__prone").isNotNull())
+    return _applicable(applicable.join(prone_days, ["encounter_block", "day"], "left"), F.col("__prone"))
 
 
-def _lpv(st: Study, days: F.Column) -> DataFrame:
+def lung_protective_days(st: Study) -> DataFrame:
+    """At-risk days with a tidal volume and a predicted body weight; delivered within target x weight."""
     pbw = predicted_body_weight(st).where(F.col("pbw_kg").isNotNull()).select("encounter_block", "pbw_kg")
-    rows = latest_tidal_volume_by_day(st).where(days).join(pbw, "encounter_block")
-    return _counts(rows, F.col("tidal_volume") <= F.lit(st.params.lpv_target_ml_per_kg) * F.col("pbw_kg"))
+    return _applicable(latest_tidal_volume_by_day(st).join(pbw, "encounter_block"),
+                       F.col("tidal_volume") <= F.lit(st.params.lpv_target_ml_per_kg) * F.col("pbw_kg"))
+
+
+def hypoglycemia_days(st: Study) -> DataFrame:
+    """Every at-risk day; delivered without any glucose result below the threshold."""
+    p = st.params
+    low = select_observations(st.table("labs"), "lab_category", p.glucose_category, "lab_value_numeric").where(
+        (F.col("lab_value_numeric") < p.hypoglycemia_mgdl) & F.col("lab_collect_dttm").isNotNull()
+    ).select("hospitalization_id", "lab_collect_dttm")
+    low_days = _by_day(st, low, "lab_collect_dttm").select("encounter_block", "day").distinct() \
+        .withColumn("__low", F.lit(True))
+    days = at_risk_days(st).select("encounter_block", "day").join(low_days, ["encounter_block", "day"], "left")
+    return _applicable(days, F.col("__low").isNull())
+
+
+def practice_days(st: Study) -> dict[str, DataFrame]:
+    """The days that each of the four practices applies to, by indicator name."""
+    lpv = lung_protective_days(st)
+    return dict(zip(INDICATORS, (proning_days(st), lpv.where("day = 1"), lpv.where("day >= 2"), hypoglycemia_days(st))))
+
+
+def _counts(days: DataFrame) -> DataFrame:
+    return days.agg(F.count("*").alias("n_applicable"), F.count_if("delivered").alias("n_delivered"))
+
+
+def proning_indicator(st: Study) -> DataFrame:
+    """Severe-hypoxaemia at-risk days, and those with any prone position event that day."""
+    return _counts(proning_days(st))
 
 
 def lpv_first_24h(st: Study) -> DataFrame:
     """Encounters at risk on day 1 whose latest day-one tidal volume is within target x PBW."""
-    return _lpv(st, F.col("day") == 1)
+    return _counts(lung_protective_days(st).where("day = 1"))
 
 
 def lpv_subsequent_days(st: Study) -> DataFrame:
     """At-risk days from day 2 whose latest tidal volume is within target x PBW."""
-    return _lpv(st, F.col("day") >= 2)
+    return _counts(lung_protective_days(st).where("day >= 2"))
 
 
 def hypoglycemia_avoidance(st: Study) -> DataFrame:
     """At-risk days, and those without any glucose result below the threshold."""
-    p = st.params
-    low = select_observations(st.table("labs"), "lab_category", p.glucose_category, "lab_value_numeric").where(
-        (F.col("lab_value_numeric") < p.hypoglycemia_mgdl) & F.col("lab_collect_dttm").isNotNull()
-    ).select("hospitalization_id", "lab_collect_dttm")
-    low_days = _by_day(st, low, "lab_collect_dttm").select("encounter_block", "day").distinct() \
-        .withColumn("__low", F.lit(True))
-    days = at_risk_days(st).select("encounter_block", "day").join(low_days, ["encounter_block", "day"], "left")
-    return _counts(days, F.col("__low").isNull())
+    return _counts(hypoglycemia_days(st))
 
 
 def ebp_indicators(st: Study) -> DataFrame:

@@ -131,8 +131,8 @@ DAILY_COLUMNS = ["encounter_block", "patient_id", "day", "day_start_dttm", "vfd2
                  "n_eligible_providers_daily"]
 
 
-def daily_landmarks(st: Study) -> DataFrame:
-    """Exactly ``horizon`` rows per cohort encounter with context, flags and pool sizes."""
+def landmark_days(st: Study) -> DataFrame:
+    """The landmark table with the provider in charge at each day's start, ``prov_npi``."""
     def build():
         p = st.params
         spine = expand_days(
@@ -154,8 +154,13 @@ def daily_landmarks(st: Study) -> DataFrame:
             is_alive.alias("is_alive"), not_discharged.alias("not_discharged"), still_on_vent.alias("still_on_vent"),
             still_in_unit.alias("still_in_unit"), has_provider.alias("has_provider"), at_risk.alias("at_risk"),
             local_date("day_start_dttm", p.tz).alias("calendar_date"))
-        return _attach_pool(st, _attach_roster(st, df)).select(*DAILY_COLUMNS)
-    return st.memo("daily_landmarks", build)
+        return _attach_pool(st, _attach_roster(st, df)).select(*DAILY_COLUMNS, "prov_npi")
+    return st.memo("landmark_days", build)
+
+
+def daily_landmarks(st: Study) -> DataFrame:
+    """Exactly ``horizon`` rows per cohort encounter with context, flags and pool sizes."""
+    return landmark_days(st).select(*DAILY_COLUMNS)
 
 
 def at_risk_flags(st: Study) -> DataFrame:

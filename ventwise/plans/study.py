@@ -60,8 +60,8 @@ class StudyParams:
 
 
 # Intermediates read by several later steps; each is computed once per study.
-MATERIALIZED = frozenset({"encounter_map", "first_icu_ventilation", "adult_base_cohort", "exclusion_flags", "cohort_core", "cohort",
-                          "daily_landmarks", "eligible_provider_records", "provider_locations"})
+MATERIALIZED = frozenset({"encounter_map", "first_icu_ventilation", "adult_base_cohort", "exclusion_flags", "cohort_core", "records_in_window", "cohort",
+                          "landmark_days", "eligible_provider_records", "provider_locations"})
 
 
 def shared_folder(spark: SparkSession) -> str | None:

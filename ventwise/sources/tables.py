@@ -160,14 +160,15 @@ def typed(df: DataFrame, table: str, tz: str = "UTC") -> DataFrame:
     return df.select(*cols)
 
 
-def import_report(spark: SparkSession, source: TableSource, tables: Iterable[str] | None = None) -> DataFrame:
+def import_report(spark: SparkSession, source: TableSource, tables: Iterable[str] | None = None, validate: bool = True) -> DataFrame:
     """What loading a site's files gives, per table and column.
 
     ``n_filled`` counts loaded values, ``n_unreadable`` fields that hold text which does not fit
     the column's type and so load as NULL; ``earliest`` and ``latest`` bound the instants of time
     columns.
     """
-    require_valid(spark, source, tables)
+    if validate:
+        require_valid(spark, source, tables)
     reports = []
     for table in tables or TABLES:
         raw = source.read_raw(spark, source.locate(spark, table))
@@ -175,7 +176,7 @@ def import_report(spark: SparkSession, source: TableSource, tables: Iterable[str
         loaded = typed(given, table, source.tz)
         times = {f.name for f in loaded.schema.fields if isinstance(f.dataType, TimestampType)}
         cells = F.array(*(F.struct(
-            F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"),
+            F.lit(c).alias("column_name"), (F.unix_micros(f"`{c}`") if c in times else F.col(f"`{c}`")).cast("string").alias("value"),
             (F.col(f"`{c}`").isNull() & F.col(f"`given {c}`")).alias("unreadable"),
             (F.col(f"`{c}`") if c in times else F.lit(None).cast("timestamp")).alias("instant")) for c in raw.columns))
         # Equal values meet first, so that counting distinct ones never gathers a column.

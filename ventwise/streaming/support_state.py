@@ -6,25 +6,21 @@ Every part of it merges across micro-batches, so late records with older
 times are folded in correctly; no watermark is set, because a late record
 must never be dropped.  State is one small row per stay.
 
-``final_liberation_stream`` keeps per stay the latest ON time and the
-liberation (earliest OFF time after it).  Most micro-batches update that
-state from their own rows alone: without a newer ON record the liberation can
-only move earlier, to a new OFF record after the last ON.  Only when a new ON
-record lands at or after the current liberation (a reintubation) does the
-answer depend on older OFF records; then, and only for those stays, the
-append-only history of (stay, time, on/off) rows is read from that ON time
-on.  Each batch writes a new version of the per-stay state (untouched stays
-carried over).  Replaying a batch after a failure appends duplicates to the
-history and recomputes the same state, since only minima and maxima are
-kept.
-
-Results live in tables under a working folder that must be shared by the
-cluster (for instance the session's checkpoint folder).
+``final_liberation_stream`` keeps per stay the records that can still matter:
+the latest ON record and the OFF records after it.  A later ON record, however
+late it arrives, only moves the end of support forward, so what lies before it
+never comes back.  A micro-batch merges its records into those of the stays it
+touches and writes them as a new version; every tenth version holds all stays,
+so a reader needs ten at most.  A version is always made from the ones before
+it, so a batch replayed after a failure gives the same version again.
+
+A stream keeps its state, checkpoint and result in one folder under a working
+folder that the cluster shares: calling it again goes on where it stopped.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,20 +65,16 @@ def _tagged(df: DataFrame, off_devices: Sequence[str], niv_devices: Sequence[str
         (support_state("device_category", "tracheostomy", off_devices, niv_devices) == ON).alias("is_on"))
 
 
-def _run_dir(work_dir: str, name: str) -> str:
-    return f"{work_dir.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+def _stream_dir(work_dir: str, name: str, *identity) -> str:
+    """The folder of one stream: the same source and rules always lead to the same one."""
+    return f"{work_dir.rstrip('/')}/{name}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
 
 
-def _latest_version(spark: SparkSession, root: str) -> str | None:
+def _entries(spark: SparkSession, folder: str) -> list[str]:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+    path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = [s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("v=")]
-    if not versions:
-        return None
-    return f"{root}/{max(versions, key=lambda v: int(v[2:]))}"
+    return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
 
 
 def device_state_stream(spark: SparkSession, source_path: str, work_dir: str,
@@ -90,7 +82,7 @@ def device_state_stream(spark: SparkSession, source_path: str, work_dir: str,
                         niv_devices: Sequence[str] = NIV_DEVICES,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume every available file, then return the current state per stay."""
-    run = _run_dir(work_dir, "device-state")
+    run = _stream_dir(work_dir, "device-state", source_path, sorted(off_devices), sorted(niv_devices))
     result = f"{run}/result"
     rows = _tagged(read_stream(spark, source_path, max_files_per_trigger), off_devices, niv_devices)
     agg = rows.groupBy("hospitalization_id").agg(
@@ -106,62 +98,61 @@ def device_state_stream(spark: SparkSession, source_path: str, work_dir: str,
     q = (agg.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(result).select(
+    found = spark.read.parquet(result) if _entries(spark, result) else spark.createDataFrame([], agg.schema)
+    return found.select(
         "hospitalization_id", "last_recorded_dttm",
         F.when(F.col("__on_now"), F.lit("ON")).otherwise(F.lit("OFF")).alias("current_state"),
         F.col("n_records").cast("long").alias("n_records"), "last_on_dttm")
 
 
+FULL_EVERY = 10                                           # versions from one with all stays to the next
+
+
+def liberation_state(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """The records that matter, from the versions in ``folder`` that precede batch ``before``; None without any."""
+    versions = [int(name[2:]) for name in _entries(spark, folder) if name.startswith("v=")]
+    versions = [v for v in versions if before is None or v < before]
+    if not versions:
+        return None
+    first = max(v for v in versions if v % FULL_EVERY == 0)
+    rows = None
+    for v in sorted(v for v in versions if v >= first):
+        part = spark.read.parquet(f"{folder}/v={v}").withColumn("v", F.lit(v))
+        rows = part if rows is None else rows.unionByName(part)
+    newest = rows.groupBy("hospitalization_id").agg(F.max("v").alias("v"))
+    return rows.join(newest, ["hospitalization_id", "v"], "left_semi").drop("v")
+
+
+def advance_liberation(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Write version ``batch_id`` of the state: the versions before it and the batch's records."""
+    sid, ts = "hospitalization_id", "recorded_dttm"
+    batch = batch.select(sid, ts, "is_on").persist()
+    state = liberation_state(batch.sparkSession, folder, batch_id)
+    if state is None:
+        rows = batch
+    elif batch_id % FULL_EVERY == 0:
+        rows = state.unionByName(batch)
+    else:
+        rows = state.join(batch.select(sid).distinct(), sid, "left_semi").unionByName(batch)
+    last_on = rows.where("is_on").groupBy(sid).agg(F.max(ts).alias("last_on"))
+    matters = F.col("last_on").isNull() | (F.col(ts) > F.col("last_on")) | (F.col("is_on") & (F.col(ts) == F.col("last_on")))
+    rows.join(last_on, sid, "left").where(matters).select(sid, ts, "is_on").distinct() \
+        .write.mode("overwrite").parquet(f"{folder}/v={batch_id}")
+    batch.unpersist()
+
+
 def final_liberation_stream(spark: SparkSession, source_path: str, work_dir: str,
                             off_devices: Sequence[str] = OFF_SUPPORT_DEVICES,
                             niv_devices: Sequence[str] = NIV_DEVICES,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume every available file, then return each stay's current final liberation."""
-    run = _run_dir(work_dir, "final-liberation")
-    history, results = f"{run}/history", f"{run}/result"
+    """Consume the files that arrived since the last call, then return each stay's current final liberation."""
+    run = _stream_dir(work_dir, "final-liberation", source_path, sorted(off_devices), sorted(niv_devices))
     rows = _tagged(read_stream(spark, source_path, max_files_per_trigger), off_devices, niv_devices)
-    sid, ts = "hospitalization_id", "recorded_dttm"
-    state_schema = "hospitalization_id string, last_on_dttm timestamp, liberated_dttm timestamp"
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(history)
-        previous = _latest_version(spark, results)
-        prev = (spark.read.parquet(previous) if previous is not None
-                else spark.createDataFrame([], state_schema))
-        prev = prev.select(sid, F.col("last_on_dttm").alias("__prev_on"), F.col("liberated_dttm").alias("__prev_lib"))
-        touched = (
-            batch.groupBy(sid).agg(F.max(F.when(F.col("is_on"), F.col(ts))).alias("__batch_on"))
-            .join(prev, sid, "left")
-            .withColumn("__on", F.greatest("__prev_on", "__batch_on"))
-        )
-        after_on = F.col("__on").isNull() | (F.col(ts) > F.col("__on"))
-        batch_off = (
-            batch.where(~F.col("is_on")).join(touched.select(sid, "__on"), sid).where(after_on)
-            .groupBy(sid).agg(F.min(ts).alias("__batch_off"))
-        )
-        # A new ON at or after the liberation: the next OFF may be any older record after it.
-        reopened = touched.where(F.col("__prev_lib").isNotNull() & F.col("__on").isNotNull()
-                                 & (F.col("__prev_lib") <= F.col("__on"))).select(sid, "__on")
-        history_off = (
-            spark.read.parquet(history).where(~F.col("is_on")).join(reopened, sid).where(F.col(ts) > F.col("__on"))
-            .groupBy(sid).agg(F.min(ts).alias("__history_off"))
-        )
-        keep_prev = F.when(F.col("__on").isNull() | (F.col("__prev_lib") > F.col("__on")), F.col("__prev_lib"))
-        fresh = (
-            touched.join(batch_off, sid, "left").join(history_off, sid, "left")
-            .select(sid, F.col("__on").alias("last_on_dttm"),
-                    F.least(keep_prev, "__batch_off", "__history_off").alias("liberated_dttm"))
-        )
-        if previous is not None:
-            fresh = spark.read.parquet(previous).join(fresh.select(sid), sid, "left_anti").unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(f"{results}/v={batch_id}")
-
-    q = (rows.writeStream.foreachBatch(update).option("checkpointLocation", f"{run}/checkpoint")
-         .trigger(availableNow=True).start())
+    q = (rows.writeStream.foreachBatch(lambda batch, batch_id: advance_liberation(batch, batch_id, f"{run}/state"))
+         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    latest = _latest_version(spark, results)
-    if latest is None:
-        empty = spark.createDataFrame([], "hospitalization_id string, liberated_dttm timestamp")
-        return empty.withColumn("liberation_confirmed", F.lit(False))
-    return spark.read.parquet(latest).select(
-        "hospitalization_id", "liberated_dttm", F.col("liberated_dttm").isNotNull().alias("liberation_confirmed"))
+    state = liberation_state(spark, f"{run}/state")
+    if state is None:
+        state = spark.createDataFrame([], "hospitalization_id string, recorded_dttm timestamp, is_on boolean")
+    return state.groupBy("hospitalization_id").agg(F.min(F.when(~F.col("is_on"), F.col("recorded_dttm"))).alias("liberated_dttm")) \
+        .withColumn("liberation_confirmed", F.col("liberated_dttm").isNotNull())
