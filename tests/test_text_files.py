@@ -6,15 +6,18 @@ import csv
 import datetime as dt
 import glob
 import json
+import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from clinical_rows import one_stay, resp, study
 from ventwise.functions.time import site_instant
 from ventwise.plans.cohort import encounter_rollup
 from ventwise.sources.sinks import write_csv
 from ventwise.sources.tables import TableSource, import_report, load_tables
+from ventwise.sources.text_records import read_delimited
 
 UTC = dt.timezone.utc
 
@@ -50,6 +53,31 @@ def test_quotes_commas_and_line_breaks_stay_in_their_field(spark):
     assert {(r.hospitalization_id, r.lab_value_numeric) for r in rows} == {("007", 1.5)}
 
 
+def test_many_tasks_read_a_file_with_line_breaks_in_fields(spark):
+    """Splits of 3,000 bytes begin and end inside fields, and some lie wholly within one."""
+    draw, folder = random.Random(1), tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    rows = []
+    for part in range(2):
+        with open(f"{folder}/part-{part}.csv", "w", newline="") as f:
+            out = csv.writer(f, lineterminator="\r\n" if part else "\n")
+            out.writerow(["id", "note", "rest"])
+            for i in range(1500):
+                note = draw.choice(["plain", 'a "quote", and\n', "\n" * 4, "", "line\n" * 1600 if i % 300 == 7 else "é"])
+                rows.append((str(part * 10_000 + i), note or None, draw.choice(["x", '" "'])))
+                out.writerow([rows[-1][0], note, rows[-1][2]])
+    settings = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = read_delimited(spark, folder)
+        assert got.select(F.spark_partition_id()).distinct().count() > 20
+        assert sorted(map(tuple, got.collect())) == sorted(rows)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_times_without_a_zone_are_the_sites_clock(spark, session_zone):
     texts = ["2024-03-09", "2024-03-09 08:30:00", "2024-03-09T08:30:00Z", "2024-03-09 08:30:00-05:00", "2024-03-09 08:30:00+0130"]
     folder = _site("patient", ["patient_id", "death_dttm"], *([str(i), t] for i, t in enumerate(texts)))

@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 
 from ventwise.functions.time import local_date, site_instant
 from ventwise.sources.schemas import FILE_ALIASES, FLAG_COLUMNS, OPTIONAL, TABLES
+from ventwise.sources.text_records import read_delimited
 
 PROBLEMS_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -52,7 +53,7 @@ class TableSource:
     directory: str
     file_type: str = "parquet"
     tz: str = "UTC"
-    multi_line: bool = True          # text fields may hold line breaks; such a file is read by one task
+    multi_line: bool = True          # text fields may hold line breaks; without any, reading skips the search for them
 
     def candidates(self, table: str) -> list[str]:
         stems = (table,) + FILE_ALIASES.get(table, ())
@@ -71,8 +72,9 @@ class TableSource:
         if self.file_type == "csv":
             # Every column as text, bound by header name; typed later by name.
             # Quotes inside quoted text are doubled, as spreadsheet and database exports write them.
-            return (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
-                    .option("multiLine", self.multi_line).csv(path))
+            if self.multi_line:
+                return read_delimited(spark, path)
+            return spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
         raise ValueError(f"unsupported file type {self.file_type!r}")
 
 
