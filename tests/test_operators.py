@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from clinical_rows import hours
 from ventwise.functions.time import floor_div, full_days_between, local_date, plus_days, wall_clock_instant
 from ventwise.operators.asof import asof_join
 from ventwise.operators.intervals import bucket_by_day, day_spine, link_intervals
@@ -72,6 +74,22 @@ def test_asof_join_matches_brute_force(spark, seed, bucket_h):
     assert rows == brute_asof(left, right)
 
 
+def test_asof_reads_its_left_table_once(spark, data_dir):
+    read = lambda name: spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet"))
+    left, right = read("respiratory_support").select("hospitalization_id", "recorded_dttm", "device_category"), read("adt")
+    with_rows = asof_join(left, right, "hospitalization_id", "recorded_dttm", "in_dttm", ["location_category", "hospital_id"])
+    assert len(with_rows.collect()) == left.count()
+    plan = with_rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("respiratory_support.parquet") == 1 and "ReusedExchange" in plan
+
+
+def test_asof_keeps_left_rows_without_key_or_time(spark):
+    left = spark.createDataFrame([(None, hours(1), "a"), ("k", None, "b"), ("0", hours(9), "c"), ("k", hours(9), "d"), ("k", None, "b")], "k string, ts timestamp, x string")
+    right = spark.createDataFrame([("k", hours(-80), 1), (None, hours(0), 2), ("0", hours(2), 3), ("k", None, 4)], "k string, rts timestamp, v int")
+    got = asof_join(left, right, "k", "ts", "rts", ["v"]).collect()
+    assert sorted((r.x, r.v) for r in got if r.v) == [("c", 3), ("d", 1)] and len(got) == 5
+
+
 def test_asof_inner_drops_unmatched(spark):
     ldf = spark.createDataFrame([("a", BASE, 1), ("a", BASE + dt.timedelta(hours=5), 2)], LEFT)
     rdf = spark.createDataFrame([("a", BASE + dt.timedelta(hours=1), "x", None)], RIGHT)

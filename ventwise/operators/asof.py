@@ -19,8 +19,9 @@ long-stay patient can own a tenth of the device records, so instead:
    per key per day at most) carries the latest earlier bucket forward.
 4. A probe takes its in-bucket match if any, else the carried one.
 
-Probes are the distinct ``(key, left_ts)`` pairs, so repeated left rows cost
-nothing extra, and the answer is joined back on ``(key, left_ts)``.
+:func:`asof_join` sends the left rows through the window with their own columns,
+so the left table is read and shuffled once.  The lookups return one answer per
+distinct ``(key, time)`` instead, for tables that several timelines answer.
 """
 
 from __future__ import annotations
@@ -147,22 +148,41 @@ def asof_join(
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
-    keys = _as_list(on)
-    rename = rename or {}
-    matches = asof_lookup(left, right, keys, left_ts, right_ts, right_cols, tie_cols, bucket_hours)
-    m = matches.select(
-        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
-        F.col(left_ts).alias("__lts"),
-        F.col(_MATCH),
-    )
-    cond = [F.col(k) == F.col(f"__k{i}") for i, k in enumerate(keys)] + [F.col(left_ts) == F.col("__lts")]
-    joined = left.join(m, cond, "left")
+    keys, rename, right_cols = _as_list(on), rename or {}, list(right_cols)
+    ties = [*(tie_cols if tie_cols is not None else []), *(c for c in right_cols if c not in (tie_cols or []))]
+    width = int(bucket_hours * HOUR_US)
+    names = [f"__k{i}" for i in range(len(keys))]
+    # Never NULL, or the join below would filter one of the two branches and the shuffle would run twice.
+    key_cols = [F.coalesce(f"`{k}`", F.lit(0).cast(left.schema[k].dataType)).alias(n) for k, n in zip(keys, names)]
+    complete = lambda ts: F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in [*keys, ts]))
+
+    r = right.where(complete(right_ts)).select(
+        *key_cols, floor_div(us(right_ts), width).alias("__b"),
+        F.struct(F.col(right_ts).alias("ts"), F.lit(0).alias("side"), *(F.col(f"`{c}`").alias(f"t{i}") for i, c in enumerate(ties))).alias("__o"),
+        F.struct(*(F.col(f"`{c}`") for c in right_cols)).alias(_MATCH))
+    order, match = r.schema["__o"].dataType, r.schema[_MATCH].dataType
+    # Left rows without a key or time match nothing; buckets before all others spread them over tasks.
+    nowhere = F.lit(-(1 << 50)) - F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in left.columns)), F.lit(4096))
+    p = left.select(
+        *key_cols, F.when(complete(left_ts), floor_div(us(left_ts), width)).otherwise(nowhere).alias("__b"),
+        F.struct(F.col(left_ts).alias("ts"), F.lit(1).alias("side"), *(F.lit(None).cast(f.dataType).alias(f.name) for f in order.fields[2:])).alias("__o"),
+        F.struct(*(F.col(f"`{c}`") for c in left.columns)).alias("__left"))
+    rows = r.withColumn("__left", F.lit(None).cast(p.schema["__left"].dataType)) \
+        .unionByName(p.withColumn(_MATCH, F.lit(None).cast(match))).repartition(*names, "__b")
+
+    # Both branches use every column of the shuffled rows, so Spark runs the shuffle once.
+    upto = Window.partitionBy(*names, "__b").orderBy("__o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("__in", F.last(_MATCH, ignorenulls=True).over(upto)).where(F.col("__left").isNotNull())
+    buckets = rows.groupBy(*names, "__b").agg(
+        F.max_by(_MATCH, F.when(F.col(_MATCH).isNotNull(), F.col("__o"))).alias("__last"), F.count("__left").alias("__n"))
+    earlier = Window.partitionBy(*names).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.withColumn("__carry", F.last("__last", ignorenulls=True).over(earlier)) \
+        .where((F.col("__n") > 0) & F.col("__carry").isNotNull()).select(*names, "__b", "__carry")
+    joined = found.join(carried, [*names, "__b"], "left").select("__left", F.coalesce("__in", "__carry").alias(_MATCH))
     if how == "inner":
         joined = joined.where(F.col(_MATCH).isNotNull())
-    out = [F.col(f"`{c}`") for c in left.columns] + [
-        F.col(_MATCH).getField(c).alias(rename.get(c, c)) for c in right_cols
-    ]
-    return joined.select(*out)
+    return joined.select(*(F.col("__left").getField(c).alias(c) for c in left.columns),
+                         *(F.col(_MATCH).getField(c).alias(rename.get(c, c)) for c in right_cols))
 
 
 def asof_lookup_many(

@@ -76,7 +76,7 @@ def eligible_provider_records(st: Study) -> DataFrame:
 def provider_locations(st: Study) -> DataFrame:
     """Eligible records located at their stay's hospital and unit; academic and community sites only."""
     def build():
-        records = eligible_provider_records(st).where(F.col("recorded_dttm").isNotNull())
+        records = eligible_provider_records(st).where(F.col("recorded_dttm").isNotNull()).drop("encounter_block")
         adt = st.table("adt").select("hospitalization_id", "in_dttm", *LOCATION_COLS)
         located = asof_join(records, adt, "hospitalization_id", "recorded_dttm", "in_dttm", LOCATION_COLS,
                             how="inner", bucket_hours=st.params.asof_bucket_h)
