@@ -10,12 +10,15 @@ time zone.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ventwise.plans import cohort as C
 from ventwise.plans import indicators as I
 from ventwise.plans import landmarks as L
+from ventwise.plans import pooling, refresh
 from ventwise.plans import providers as P
 from ventwise.plans import reports as R
 from ventwise.plans import variation as V
@@ -37,6 +40,11 @@ def shared_work_dir(spark: SparkSession) -> str:
     return d
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A name for a new folder in the cluster-wide one."""
+    return f"{shared_work_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
 # --- inputs -----------------------------------------------------------------------------------
 
 def validate_tables(spark: SparkSession, data_dir: str, file_type: str = "parquet") -> DataFrame:
@@ -314,6 +322,21 @@ def provider_exposure(spark, data_dir, params=None):
     return V.provider_exposure(study(spark, data_dir, params))
 
 
+def pooled_site_outcomes(spark, data_dir, params=None, counts_dir: str | None = None) -> DataFrame:
+    """Outcome statistics pooled over hospitals from the counts that each of them writes, by default to the shared folder."""
+    return pooling.pooled_site_outcomes(study(spark, data_dir, params), counts_dir or new_folder(spark, "site-counts"))
+
+
+def store_cohort(spark, data_dir, folder: str, params=None) -> None:
+    """Score the cohort and store it in a new folder that later deliveries can bring up to date."""
+    refresh.store_cohort(study(spark, data_dir, params), folder)
+
+
+def refresh_cohort(spark, data_dir, stored: str, folder: str, params=None) -> DataFrame:
+    """Update a stored cohort with a newer delivery of the tables; returns what changed."""
+    return refresh.refresh_cohort(study(spark, data_dir, params), stored, folder)
+
+
 def qc_summary(spark, data_dir, params=None):
     return R.qc_summary(study(spark, data_dir, params))
 
@@ -329,8 +352,7 @@ def write_tiered_outputs(spark, data_dir, private_dir: str | None = None, shared
     """
     st = study(spark, data_dir, params)
     if private_dir is None or shared_dir is None:
-        import uuid
-        base = f"{shared_work_dir(spark).rstrip('/')}/outputs-{uuid.uuid4().hex}"
+        base = new_folder(spark, "outputs")
         private_dir, shared_dir = private_dir or f"{base}/private", shared_dir or f"{base}/shared"
     written = sinks.write_tiered_outputs(st, private_dir, shared_dir)
     return sinks.read_written(st, written)
