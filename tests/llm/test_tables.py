@@ -136,3 +136,16 @@ def test_stages_take_odd_and_empty_documents(spark, odd_documents):
             assert kept.columns == docs.columns and kept.count() <= part.count(), name
     near = [r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, folder).collect()]
     assert near.count(7) == 1 and 8 not in near and None in near
+
+
+def test_stages_leave_the_documents_other_columns_alone(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    leak = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    texts = [words(i, 150) + "." for i in range(20)] + [f"{words(99, 80)} {leak} {words(98, 80)}"]
+    docs = spark.createDataFrame([(i if i < 20 else None, t) for i, t in enumerate(texts)] + [(3, texts[3])], "doc_id long, text string") \
+        .selectExpr("*", "'en' lang", "'s' source", "length(text) n_chars", "-1 copy_number", "-2 quality_score", "-3 N_Words", "-4 n_removed", "-5 text_key")
+    own = docs.columns[5:]
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns and set(map(tuple, kept.select(*own).collect())) <= {(-1, -2, -3, -4, -5)}, name
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).collect()) == sorted([*range(20), 3])
