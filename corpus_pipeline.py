@@ -19,10 +19,19 @@ from ventwise.llm.storage import stored, work_folder
 from ventwise.llm.tokens import tokenizer_file
 
 
+def spare_name(docs: DataFrame, name: str) -> str:
+    """The name, lengthened until no column of the documents has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; empty texts are scored like any other."""
     weights = quality_weights(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, weights, score_col="quality_score").where(F.col("quality_score") >= KEEP_SCORE).select(*docs.columns)
+    score = spare_name(docs, "quality_score")
+    return score_quality(docs, weights, score_col=score).where(F.col(score) >= KEEP_SCORE).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,24 +40,31 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Documents without an id cannot be told apart and stay.
     """
     groups = near_duplicates(docs, shingle=3, distance=3)
-    first = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), work_folder(spark, "kept"))
-    row = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("copy_number", row).where("copy_number = 1")
+    first = stored(groups.where("doc_id = component_id").groupBy("doc_id").count(), work_folder(spark, "kept"))
+    repeated = first.where("count > 1").select("doc_id")
+    kept = docs.join(first, "doc_id", "left_semi")
+    if repeated.head(1):
+        number = spare_name(docs, "copy_number")
+        one = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+        copies = kept.join(repeated, "doc_id", "left_semi").withColumn(number, one).where(F.col(number) == 1)
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(copies.drop(number))
     return kept.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that earlier documents hold; a document with nothing else goes."""
-    kept = remove_repeats(docs)
-    text = kept.where("n_removed = 0 OR n_removed < n_words")
+    own = {c: spare_name(docs, f"{c.lower()}_before") for c in docs.columns if c.lower() in ("n_words", "n_removed")}
+    text = remove_repeats(docs.withColumnsRenamed(own)).where("n_removed = 0 OR n_removed < n_words").drop("n_words", "n_removed")
+    text = text.withColumnsRenamed({new: old for old, new in own.items()})
     return text.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    found = stored(leaks.select("doc_id").distinct(), work_folder(spark, "leaks"))
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item, whether or not they have an id."""
+    key = F.xxhash64("text")                              # equal texts hold the same items
+    leaks = find_contamination(docs.select(key.alias("text_key"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="text_key")
+    found = stored(leaks.select("text_key").distinct(), work_folder(spark, "leaks"))
+    return docs.join(found, key == found["text_key"], "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
