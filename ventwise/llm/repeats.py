@@ -47,14 +47,14 @@ class Slice:
             for _, _, data, offsets in text_slices(chunk):
                 a, b, first = word_spans(data, offsets)
                 hashes.append(span_hashes(data, a, b))
-                rows.append(np.repeat(np.arange(len(first) - 1) + len(self.first) - 1, np.diff(first)))
+                rows.append(np.repeat(np.arange(len(first) - 1, dtype=np.int32) + np.int32(len(self.first) - 1), np.diff(first)))
                 at = offsets[:-1][rows[-1] - (len(self.first) - 1)] if len(a) else 0
-                starts.append(a - at)
-                ends.append(b - at)
+                starts.append((a - at).astype(np.int32))
+                ends.append((b - at).astype(np.int32))
                 self.first += (first[1:] + base).tolist()
                 base += len(a)
         join = lambda x, kind: np.concatenate(x) if x else np.empty(0, kind)
-        self.starts, self.ends, self.rows, self.hashes = join(starts, np.int64), join(ends, np.int64), join(rows, np.int64), join(hashes, np.uint64)
+        self.starts, self.ends, self.rows, self.hashes = join(starts, np.int32), join(ends, np.int32), join(rows, np.int32), join(hashes, np.uint64)
 
     def rolling(self, size: int) -> np.ndarray:
         """First words of all runs of ``size`` words within one text."""
@@ -173,7 +173,7 @@ def _kept_text(text: str, starts: np.ndarray, ends: np.ndarray, gone: np.ndarray
     return b"".join(raw[starts[a]:starts[b] if b < len(starts) else ends[-1]] for a, b in edge.reshape(-1, 2)).decode().rstrip(" \t\n\r\v\f")
 
 
-def remove_repeats(documents: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", slice_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", slice_bytes: int = 2 << 20) -> DataFrame:
     """Remove every word covered by a window of words that also starts in a document with a smaller id.
 
     Returns all columns with the shortened text, plus ``n_words`` (before) and ``n_removed``;

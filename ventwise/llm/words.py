@@ -15,7 +15,7 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def text_slices(column: pa.Array, most_bytes: int = 2 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole rows of about ``most_bytes``.
 
     Yields first row, end row, the run's UTF-8 bytes and its row offsets.  Null texts are
@@ -35,9 +35,12 @@ def text_slices(column: pa.Array, most_bytes: int = 2 << 20) -> Iterator[tuple[i
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
+    h = h ^ (h >> np.uint64(30))
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(27)
+    h *= np.uint64(0x94D049BB133111EB)
+    h ^= h >> np.uint64(31)
+    return h
 
 
 def _multipliers(first: int, end: int) -> np.ndarray:
@@ -57,20 +60,30 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     """
     if not len(starts):
         return np.empty(0, np.uint64)
-    begin = np.zeros(len(values), np.int64)
-    begin[starts] = starts
-    place = np.arange(len(values)) - np.maximum.accumulate(begin)
+    place = np.zeros(len(values), np.int64)
+    place[starts] = starts
+    np.subtract(np.arange(len(values)), np.maximum.accumulate(place), out=place)
     factor = _near_multipliers()[np.minimum(place, SHORT - 1)]
     far = np.flatnonzero(place >= SHORT)
     if len(far):
         factor[far] = _multipliers(SHORT, int(place.max()) + 1)[place[far] - SHORT]
+    factor *= values.astype(np.uint64) + np.uint64(1)
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * factor, out=total[1:])
+    np.cumsum(factor, out=total[1:])
     return mix(total[ends] - total[starts])
 
 
-def run_hashes(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """64-bit hash of the ``size`` hashes from each place in ``at``, joined from runs of 1, 2, 4, ... of them."""
+def run_hashes(hashes: np.ndarray, at: np.ndarray, size: int, block: int = 1 << 16) -> np.ndarray:
+    """64-bit hash of the ``size`` hashes from each place in ``at``, which ascends."""
+    out = np.empty(len(at), np.uint64)
+    for i in range(0, len(at), block):
+        part = at[i:i + block]
+        out[i:i + block] = _run_hashes(hashes[part[0]:part[-1] + size], part - part[0], size)
+    return out
+
+
+def _run_hashes(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Runs are joined from runs of 1, 2, 4, ... hashes."""
     out, done, run, width = np.zeros(len(at), np.uint64), 0, hashes, 1
     while True:
         if size & width:
