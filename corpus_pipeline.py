@@ -40,15 +40,16 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Documents without an id cannot be told apart and stay.
     """
     groups = near_duplicates(docs, shingle=3, distance=3)
-    first = stored(groups.where("doc_id = component_id").groupBy("doc_id").count(), work_folder(spark, "kept"))
-    repeated = first.where("count > 1").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi")
+    firsts = stored(groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count_if(F.col("doc_id") == F.col("component_id")).alias("n")), work_folder(spark, "firsts"))
+    # Few documents go, so their ids are what travels to the texts.
+    gone, repeated = stored(firsts.where("n = 0").select("doc_id"), work_folder(spark, "gone")), firsts.where("n > 1").select("doc_id")
+    kept = docs.join(gone, "doc_id", "left_anti")
     if repeated.head(1):
         number = spare_name(docs, "copy_number")
         one = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
         copies = kept.join(repeated, "doc_id", "left_semi").withColumn(number, one).where(F.col(number) == 1)
         kept = kept.join(repeated, "doc_id", "left_anti").unionByName(copies.drop(number))
-    return kept.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    return kept.select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
