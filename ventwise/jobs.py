@@ -21,9 +21,10 @@ from ventwise.plans import landmarks as L
 from ventwise.plans import pooling, refresh
 from ventwise.plans import providers as P
 from ventwise.plans import reports as R
+from ventwise.plans import sensitivity
 from ventwise.plans import variation as V
 from ventwise.plans.study import Study, StudyParams, shared_folder
-from ventwise.sources import sinks
+from ventwise.sources import repair, sinks
 from ventwise.sources.tables import TableSource, import_report, validate_tables as _validate
 from ventwise.streaming import support_state as S
 
@@ -62,6 +63,11 @@ def ingest_csv_tables(spark: SparkSession, csv_dir: str, tz: str = "UTC") -> Dat
         F.max("n_rows").alias("n_rows"), F.count("*").alias("n_columns"), F.sum("n_filled").alias("n_filled"), F.sum("n_unreadable").alias("n_unreadable"))
 
 
+def repair_tables(spark: SparkSession, data_dir: str, folder: str | None = None, file_type: str = "parquet", tz: str = "UTC") -> DataFrame:
+    """Write the repaired tables to a new folder, by default in the shared one; one row per table with what was done to it."""
+    return repair.repair_tables(spark, TableSource(data_dir, file_type, tz), folder or new_folder(spark, "repaired"))
+
+
 def input_integrity_report(spark, data_dir, params=None):
     return R.input_integrity_report(study(spark, data_dir, params))
 
@@ -156,6 +162,14 @@ def outcome_distribution(spark, data_dir, params=None):
     return C.outcome_distribution(study(spark, data_dir, params))
 
 
+def liberation_curve(spark, data_dir, params=None):
+    return sensitivity.liberation_curve(study(spark, data_dir, params))
+
+
+def rule_sensitivity(spark, data_dir, params=None):
+    return sensitivity.rule_sensitivity(study(spark, data_dir, params))
+
+
 def device_location_asof(spark, data_dir, params=None):
     return R.device_location_asof(study(spark, data_dir, params))
 

@@ -14,6 +14,9 @@ the cohort, and no step sorts all records of one encounter in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,10 +154,12 @@ def trach_at_onset(st: Study) -> DataFrame:
 
 
 def dni_before_ventilation(st: Study) -> DataFrame:
-    """Encounters whose latest code status in [admission, start] contains 'dni' (a DNI order wins ties)."""
+    """Encounters whose latest code status in [admission, start] rules out intubation, by default
+    by containing 'dni' (such an order wins ties)."""
     base = adult_base_cohort(st).select("encounter_block", "patient_id", "admission_dttm", "mv_start_dttm")
     status = st.table("code_status").select("patient_id", "start_dttm", "code_status_category")
-    is_dni = F.coalesce(F.lower("code_status_category").contains("dni"), F.lit(False))
+    text = F.coalesce(F.lower("code_status_category"), F.lit(""))
+    is_dni = reduce(or_, (text.contains(term) for term in st.params.no_intubation_terms), F.lit(False))
     return (
         status.join(base, "patient_id")
         .where(F.col("start_dttm").between(F.col("admission_dttm"), F.col("mv_start_dttm")))
@@ -167,7 +172,7 @@ def dni_before_ventilation(st: Study) -> DataFrame:
 def diagnosis_flags(st: Study) -> DataFrame:
     """Present-on-admission cardiac arrest (I46) and anoxic injury (G931) flags, overall and primary."""
     d = st.table("hospital_diagnosis")
-    poa = is_one("poa_present")
+    poa = F.lit(True) if st.params.diagnosis_rule == "any" else is_one("poa_present")
     primary = is_one("diagnosis_primary")
     ca = code_has_prefix("diagnosis_code", "I46") & poa
     an = code_has_prefix("diagnosis_code", "G931") & poa
@@ -193,7 +198,8 @@ def exclusion_flags(st: Study) -> DataFrame:
         for name, found in (("ecmo_onset", ecmo_at_onset(st)), ("trach_onset", trach_at_onset(st)), ("dni", dni_before_ventilation(st))):
             base = base.join(found.withColumn(name, F.lit(1)), "encounter_block", "left")
         flags = base.join(diagnosis_flags(st), "encounter_block", "left").na.fill(0)
-        return flags.withColumn("excluded", F.greatest(*EXCLUSIONS))
+        coded = "_primary" if st.params.diagnosis_rule == "primary" else ""
+        return flags.withColumn("excluded", F.greatest(*EXCLUSIONS[:3], *(f"{d}{coded}" for d in EXCLUSIONS[3:])))
     return st.memo("exclusion_flags", build)
 
 
@@ -310,9 +316,11 @@ COHORT_COLUMNS = ["encounter_block", "patient_id", "hospitalization_ids", "mv_st
 def cohort(st: Study) -> DataFrame:
     """Scored cohort, including the window end that the written file leaves out."""
     def build():
+        confirmed, hold = F.col("liberation_confirmed"), st.params.liberation_hold_h
+        scores = confirmed & (us("censor_dttm") - us("liberated_dttm") > int(hold * HOUR_US)) if hold else confirmed
         return (
             cohort_core(st).join(final_liberation(st), "encounter_block", "left")
-            .withColumn("vfd28", _score(F.col("died_in_window"), F.col("liberation_confirmed"), "mv_start_dttm",
+            .withColumn("vfd28", _score(F.col("died_in_window"), scores, "mv_start_dttm",
                                         "liberated_dttm", st.params.horizon_days))
             .select(*COHORT_COLUMNS, "window_end_dttm")
         )

@@ -20,7 +20,7 @@ which keeps their lineage for recovery.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
@@ -37,6 +37,9 @@ class StudyParams:
     stitch_gap_h: float = 6.0            # link stays this close into one encounter
     ecmo_buffer_h: float = 0.0           # venoarterial ECMO at or before start + buffer excludes
     trach_window_h: float = 24.0         # tracheostomy within this window after start excludes
+    no_intubation_terms: tuple[str, ...] = ("dni",)   # a code status that contains one of these excludes
+    diagnosis_rule: str = "on_admission"  # excluding diagnoses: "on_admission", "primary" (and on admission) or "any"
+    liberation_hold_h: float = 0.0       # a liberation scores only if observed for longer than this; 0 asks for nothing
     horizon_days: int = 28               # outcome window and number of landmark days
     min_age: int = 18
     min_initiations: int = 25            # volume floor for an eligible provider
@@ -57,6 +60,8 @@ class StudyParams:
     def __post_init__(self) -> None:
         if self.horizon_days < 1:
             raise ValueError("horizon_days must be at least 1")
+        if self.diagnosis_rule not in ("on_admission", "primary", "any"):
+            raise ValueError(f"unknown diagnosis_rule {self.diagnosis_rule!r}")
 
 
 # Intermediates read by several later steps; each is computed once per study.
@@ -90,8 +95,12 @@ class Study:
         tables = load_tables(spark, directory, file_type, params.tz, validate=validate)
         return cls(tables, params, **kw)
 
-    def with_params(self, **changes) -> "Study":
-        return Study(self.tables, replace(self.params, **changes), self.checkpoint)
+    def with_params(self, keep: Iterable[str] = (), **changes) -> "Study":
+        """A study of the same tables under other rules; ``keep`` names built steps that the change leaves as they are.
+
+        Kept steps belong to this study: release the new one first.
+        """
+        return Study(self.tables, replace(self.params, **changes), self.checkpoint, {k: self._memo[k] for k in keep if k in self._memo})
 
     @property
     def spark(self) -> SparkSession:
