@@ -11,7 +11,7 @@ import xxhash
 
 from corpus_rows import regular_words, words
 from ventwise.llm.components import components
-from ventwise.llm.decontamination import find_contamination
+from ventwise.llm.decontamination import find_contamination, search_plan
 from ventwise.llm.repeats import remove_repeats
 from ventwise.llm.simhash import anchors, close_links, fingerprint, near_duplicates
 
@@ -135,3 +135,22 @@ def test_benchmark_items_are_found_in_long_documents(spark, odd_documents, no_do
     got = {(r.doc_id, r.item_id): r.n_shared for r in find_contamination(table, tests).collect()}
     assert got == want and len(want) > 50
     assert find_contamination(no_documents, tests).count() == find_contamination(odd_documents, tests.where("false")).count() == 0
+
+
+def test_longer_items_are_found_through_minhash_alone(spark):
+    items = [(i, words(700 + i, 45 + 9 * i)) for i in range(8)]
+    docs = []
+    for i in range(160):
+        held = items[i % 8][1].split()
+        docs.append((i, " ".join([words(4000 + i, 300), *held[: int(len(held) * (0.5 + i / 300))], words(5000 + i, 100)])))
+    shingles = lambda t: {tuple(t.split()[j:j + 5]) for j in range(len(t.split()) - 4)}
+    want = {(d, i) for d, t in docs for i, x in items if len(shingles(t) & shingles(x)) >= 0.8 * len(shingles(x))}
+    plan = search_plan([5, 6], [(5, 41), (6, 68)], 0.8, 1e-9, 128)
+    assert len(plan) == 4 and all(0 < n < 2 << c for c, _, n in plan)             # no pair of classes falls back to shingles
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 50
+
+
+def test_sizes_that_cannot_hold_an_item_never_meet():
+    assert search_plan([0, 2], [(3, 11)], 0.8, 1e-9, 128) == []                   # up to 7 shingles, where 9 are needed
+    assert search_plan([10], [(3, 11)], 0.8, 1e-9, 128) == [(10, 3, 0)]
