@@ -17,7 +17,7 @@ from ventwise.llm.packing import Packer, pack_documents
 from ventwise.llm.storage import stored, work_folder
 from ventwise.llm.tokenfile import TokenFile, encode_file, pack_block, read_token_files, unpack_block, write_token_files
 from ventwise.llm.tokens import tokenizer
-from ventwise.llm.transducer import TokenCounter, count_tokens
+from ventwise.llm.transducer import BETWEEN, TokenCounter, count_tokens
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
@@ -50,6 +50,30 @@ def test_ids_and_counts_equal_the_library(tokenizers_dir, name):
         assert counter.count(text or "", 1000) == len(library(path, text))
 
 
+def test_chunk_maps_combine_in_any_grouping(tokenizers_dir):
+    path = os.path.join(tokenizers_dir, FILES[0])
+    whole_text, counter = Tokenizer.from_file(path), TokenCounter(path)
+
+    def grouped(maps, draw):
+        if len(maps) == 1:
+            return maps[0]
+        cut = draw.randrange(1, len(maps))
+        return counter.join(grouped(maps[:cut], draw), grouped(maps[cut:], draw))
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.lists(st.text(alphabet=st.sampled_from("stmdrevlaSL''  .,_1\n\té’"), min_size=1, max_size=12), min_size=1, max_size=12), st.randoms(use_true_random=False))
+    def check(parts, draw):
+        text = "".join(parts)
+        want = len(whole_text.encode(text, add_special_tokens=False).ids)
+        for whole in (grouped([counter.chunk(p) for p in parts], draw), counter.combine([counter.chunk(p) for p in parts])):
+            state, count = counter.apply(whole, BETWEEN)
+            assert count + counter.end(state) == want
+        state, count = counter.read(BETWEEN, text)                                 # symbol by symbol, without the split pattern
+        assert count + counter.end(state) == want
+
+    check()
+
+
 @pytest.mark.parametrize("name", FILES)
 @pytest.mark.parametrize("length", [1024, 4096])
 def test_regular_words_keep_their_own_ids(tokenizers_dir, name, length):

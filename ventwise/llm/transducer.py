@@ -3,24 +3,33 @@
 The last token of every prefix decides how a byte-pair encoding goes on, and only prefixes
 that a vocabulary entry could still span matter.  Those form a state; a transition reads
 one symbol and carries the change in the number of tokens.  States are made when first
-reached and then only looked up.  Any stretch of text has a map from what stands before it
-to its count (:class:`ChunkMap`), and maps compose associatively, so long texts are counted
-in chunks.
+reached and then only looked up.  Around it, a small automaton splits text into pieces, so the
+two together read any text symbol by symbol.  A chunk of text is a map from the state before it
+to the state after it and a count (:class:`ChunkMap`).  Maps compose associatively: the chunks
+of a long text are mapped on their own and combined in a tree, as a prefix scan does.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import cache
+from itertools import compress
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ventwise.llm.tokens import Memo, PieceTokenizer
+from ventwise.llm.tokens import BLANK, DIGIT, LETTER, MARK, WORDS, Memo, PieceTokenizer
 
 START = 0
+CONTRACTIONS = frozenset(WORDS.split("|"))
+OPENINGS = frozenset(c[:2] for c in CONTRACTIONS if len(c) == 3)
+
+
+def kind(character: str) -> int:
+    """Class of a common character; pieces are runs of one class, digits stand alone."""
+    return BLANK if character.isspace() else LETTER if character.isalpha() else DIGIT if character.isdecimal() else MARK
 
 
 class Transducer:
@@ -89,31 +98,64 @@ class Transducer:
         self.moves[at][symbol] = self.number[after], change
         return self.moves[at][symbol]
 
-    def count(self, piece: str) -> int:
-        """Tokens of a non-empty piece; its last symbol takes the end-of-word transition."""
-        if len(self.states) > self.most_states:
-            self._clear()
-        at, total, moves = START, 0, self.moves
-        for symbol in piece[:-1]:
-            step = moves[at].get(symbol) or self._move(at, symbol)
-            at = step[0]
-            total += step[1]
-        last = piece[-1]
+    def read(self, at: int, symbols: str) -> tuple[int, int]:
+        """State and change of the count after symbols that do not end the piece."""
+        total, moves = 0, self.moves
+        for symbol in symbols:
+            at, change = moves[at].get(symbol) or self._move(at, symbol)
+            total += change
+        return at, total
+
+    def finish(self, at: int, symbols: str) -> int:
+        """Change of the count by the last symbols of a piece; the very last takes the end-of-word transition."""
+        at, total = self.read(at, symbols[:-1])
+        last = symbols[-1]
         if last not in self.ends[at]:
             self.ends[at][last] = self._last(self.states[at], last, True)[1]
         return total + self.ends[at][last]
 
+    def count(self, piece: str) -> int:
+        """Tokens of a non-empty piece."""
+        if len(self.states) > self.most_states:
+            self._clear()
+        return self.finish(START, piece)
+
+
+class State(NamedTuple):
+    """Where reading stands inside a text: a state of the transducer and the characters it has not taken yet.
+
+    The last character of a piece is read differently, so one is always held back; after an
+    apostrophe that may begin a contraction, up to two are.
+    """
+
+    at: tuple = (("", "", 0),)
+    held: str = ""
+
+
+BETWEEN = State()
+
 
 class ChunkMap(NamedTuple):
-    """What a chunk adds to the count, whatever stands before and after it.
+    """A chunk as a map from the state before it to the state after it and the tokens completed.
 
-    ``head`` and ``tail`` are the words cut by the chunk's borders and ``count`` the tokens
-    between them; a chunk inside one word is all head and has no tail (None).
+    States before a chunk differ only up to its first space.  That ``head`` is read when the state
+    is known; behind it, ``count`` tokens follow and ``after`` is reached whatever came before.  A
+    chunk without a space is all head, and ``after`` is None.
     """
 
     head: str
-    count: int
-    tail: str | None
+    count: int = 0
+    after: State | None = None
+
+
+def between_words(text: str, most_chars: int) -> Iterator[str]:
+    """A text cut at the first space after every ``most_chars`` characters."""
+    at = 0
+    while at < len(text):
+        end = text.find(" ", at + most_chars)
+        end = len(text) if end < 0 else end
+        yield text[at:end]
+        at = end
 
 
 class TokenCounter:
@@ -127,29 +169,92 @@ class TokenCounter:
 
     def stretch(self, text: str) -> int:
         """Tokens of a text that begins and ends between words."""
-        if not self.split.common(text):
-            return len(self.split.library.encode(text, add_special_tokens=False))
-        return sum(map(self.known.look_up(), self.split.pieces(text)))
+        if self.split.common(text):
+            return sum(map(self.known.look_up(), self.split.pieces(text)))
+        if not self.split.drops_space:
+            return self._library(text)
+        # Spaces separate words for good, so only those with rare characters need the library.
+        words = text.split(" ")
+        common = [self.split.common(w) for w in words]
+        return sum(map(self.known.look_up(), self.split.pieces(" ".join(compress(words, common))))) + sum(self._library(w) for w, c in zip(words, common) if not c)
+
+    def _library(self, text: str) -> int:
+        return len(self.split.library.encode(text, add_special_tokens=False))
+
+    def _number(self, at: tuple) -> int:
+        """Number of a transducer state; states outlive a table that started afresh."""
+        t = self.transducer
+        if at not in t.number:
+            t.number[at] = len(t.states)
+            t.states.append(at)
+            t.moves.append({})
+            t.ends.append({})
+        return t.number[at]
+
+    def read(self, state: State, text: str) -> tuple[State, int]:
+        """State and completed tokens after common text."""
+        t, symbols, total = self.transducer, self.split.symbol_text, 0
+        at, held = self._number(state.at), state.held
+        for c in text.lower():
+            if at == START and held and held[0] == "'":
+                both = held + c
+                if both in CONTRACTIONS:
+                    total, held = total + t.finish(START, symbols(both)), ""
+                    continue
+                if both in OPENINGS:
+                    held = both
+                    continue
+                if len(held) == 2:                        # no contraction after all: the letter begins a word
+                    total, held = total + t.finish(START, symbols("'")), held[1]
+            if held and kind(c) == kind(held) != DIGIT:
+                at, change = t.read(at, symbols(held))
+                total, held = total + change, c
+                continue
+            if held:
+                total, at = total + t.finish(at, symbols(held)), START
+            held = "" if kind(c) == BLANK else c
+        return State(t.states[at], held), total
+
+    def end(self, state: State) -> int:
+        """Tokens that the end of a text, or a space, completes."""
+        return self.read(state, " ")[1]
 
     def chunk(self, text: str) -> ChunkMap:
+        """The map of any cut of a common text."""
         first, last = text.find(" "), text.rfind(" ")
         if first < 0:
-            return ChunkMap(text, 0, None)
-        return ChunkMap(text[:first], self.stretch(text[first:last]), text[last + 1:])
+            return ChunkMap(text)
+        after, count = self.read(BETWEEN, text[last + 1:])
+        return ChunkMap(text[:first], self.stretch(text[first:last]) + count, after)
+
+    def apply(self, chunk: ChunkMap, state: State) -> tuple[State, int]:
+        """State after a chunk and the tokens completed in it, from the state before it."""
+        within, count = self.read(state, chunk.head)
+        if chunk.after is None:
+            return within, count
+        return chunk.after, count + self.end(within) + chunk.count
 
     def join(self, a: ChunkMap, b: ChunkMap) -> ChunkMap:
         """The map of two chunks in a row; associative, so chunks combine in any grouping."""
-        if a.tail is None:
-            return ChunkMap(a.head + b.head, b.count, b.tail)
-        if b.tail is None:
-            return ChunkMap(a.head, a.count, a.tail + b.head)
-        return ChunkMap(a.head, a.count + self.stretch(a.tail + b.head) + b.count, b.tail)
+        if a.after is None:
+            return ChunkMap(a.head + b.head, b.count, b.after)
+        after, count = self.apply(b, a.after)
+        return ChunkMap(a.head, a.count + count, after)
+
+    def combine(self, maps: list[ChunkMap]) -> ChunkMap:
+        """Neighbours are joined level by level."""
+        while len(maps) > 1:
+            maps = [self.join(*maps[i:i + 2]) if i + 1 < len(maps) else maps[i] for i in range(0, len(maps), 2)]
+        return maps[0]
 
     def count(self, text: str, chunk_chars: int = 1 << 16) -> int:
         if len(text) <= chunk_chars or not self.split.drops_space:
             return self.stretch(text)
-        whole = reduce(self.join, (self.chunk(text[i:i + chunk_chars]) for i in range(0, len(text), chunk_chars)))
-        return self.stretch(whole.head) + whole.count + self.stretch(whole.tail or "")
+        if not self.split.common(text):
+            return sum(map(self.stretch, between_words(text, chunk_chars)))
+        whole = self.combine([self.chunk(text[i:i + chunk_chars]) for i in range(0, len(text), chunk_chars)])
+        state, count = self.apply(whole, BETWEEN)
+        return count + self.end(state)
 
 
 @cache
