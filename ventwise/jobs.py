@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ventwise.plans import cohort as C
 from ventwise.plans import indicators as I
 from ventwise.plans import landmarks as L
-from ventwise.plans import pooling, refresh
+from ventwise.plans import pooling, power, refresh
 from ventwise.plans import providers as P
 from ventwise.plans import reports as R
 from ventwise.plans import sensitivity
@@ -220,6 +220,10 @@ def outcomes_by_initiating_provider(spark, data_dir, params=None):
     return R.outcomes_by_initiating_provider(study(spark, data_dir, params))
 
 
+def power_by_study_size(spark, data_dir, params=None):
+    return power.power_by_study_size(study(spark, data_dir, params))
+
+
 # --- landmark days -----------------------------------------------------------------------------
 
 def day_spine(spark, data_dir, params=None):

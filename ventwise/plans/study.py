@@ -66,7 +66,7 @@ class StudyParams:
 
 # Intermediates read by several later steps; each is computed once per study.
 MATERIALIZED = frozenset({"encounter_map", "first_icu_ventilation", "adult_base_cohort", "exclusion_flags", "cohort_core", "records_in_window", "cohort",
-                          "landmark_days", "eligible_provider_records", "provider_locations"})
+                          "landmark_days", "eligible_provider_records", "provider_locations", "provider_means"})
 
 
 def shared_folder(spark: SparkSession) -> str | None:
