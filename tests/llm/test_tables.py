@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ import corpus_pipeline
 from corpus_rows import words
 from ventwise.llm.archives import read_archives, record, write_archives
 from ventwise.llm.neighbours import nearest_neighbours
-from ventwise.llm.quality import score_quality, train_quality
+from ventwise.llm.quality import score_quality, text_scores, train_quality
 from ventwise.llm.sharding import shard_documents
 from ventwise.llm.storage import drawn, numbered, stored, work_folder
 
@@ -33,6 +35,16 @@ def test_classifier_tells_unseen_texts_apart(spark, odd_documents, no_documents)
     assert not train_quality(docs.where("false")).any()
 
 
+def test_scoring_many_texts_takes_little_memory():
+    texts, weights = pa.array([words(i, 200) for i in range(4000)]), np.zeros((1 << 18) + 1, np.float32)
+    tracemalloc.start()
+    scores = text_scores(texts, weights)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scores) == 4000 and (scores == 0.5).all()
+    assert texts.nbytes > 4_000_000 and peak < 30_000_000
+
+
 def test_a_tiny_share_of_all_hashes_still_draws_its_rows(spark):
     share, rows = 16_000 / 1e11, spark.range(-1000, 1000).select((F.col("id") * (1 << 31)).alias("hashed"))      # hashes near zero
     assert rows.where(drawn("hashed", share)).count() == int(share * (1 << 62)) // (1 << 31) + 1

@@ -21,12 +21,13 @@ from ventwise.llm.storage import drawn
 from ventwise.llm.words import SPACE, mix, span_hashes, text_slices
 
 # Byte classes: 0 white space, 1 upper case, 2 lower case and all non-ASCII letters, 3 digit; every other mark is its own.
-KIND = np.arange(256) + 4
+KIND = np.arange(4, 260, dtype=np.int16)
 KIND[SPACE] = 0
 KIND[ord("A"):ord("Z") + 1] = 1
 KIND[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = 2
 KIND[ord("0"):ord("9") + 1] = 3
 REPEAT = np.uint64(0x5BD1E995)
+BLOCK = 1 << 18                                          # bytes of text worked on at a time; their arrays take about 60 times as much
 
 
 def hashed_ngrams(data: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,8 +44,9 @@ def hashed_ngrams(data: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.
     starts, ends = bounds[:-1][keep], bounds[1:][keep]
     row = np.searchsorted(offsets, starts, "right") - 1
     word = span_hashes(data, starts, ends)
-    upper = np.concatenate([[0], np.cumsum(kind == 1)])
-    shape = mix((group[starts] * 64 + np.minimum(ends - starts, 15) * 4 + np.minimum(upper[ends] - upper[starts], 3)).astype(np.uint64) + REPEAT)
+    upper = np.zeros(len(data) + 1, np.int32)
+    np.cumsum(kind == 1, out=upper[1:])
+    shape = mix((group[starts].astype(np.int64) * 64 + np.minimum(ends - starts, 15) * 4 + np.minimum(upper[ends] - upper[starts], 3)).astype(np.uint64) + REPEAT)
     again = np.zeros(len(word), bool)
     for back in (1, 2):                                   # also across a mark between the two
         again[back:] |= (word[back:] == word[:-back]) & (row[back:] == row[:-back])
@@ -95,7 +97,7 @@ def train_quality(labelled: DataFrame, bits: int = 18, most_rows: int = 16_000,
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by("draw").combine_chunks()
         texts = []
-        for first, end, data, offsets in text_slices(table["text"].combine_chunks()):
+        for first, end, data, offsets in text_slices(table["text"].combine_chunks(), BLOCK):
             features, row = hashed_ngrams(data, offsets, bits)
             order = np.argsort(row, kind="stable")
             texts += np.split(features[order].astype(np.int32), np.searchsorted(row[order], np.arange(1, end - first)))
@@ -108,6 +110,16 @@ def train_quality(labelled: DataFrame, bits: int = 18, most_rows: int = 16_000,
     return np.mean([np.frombuffer(m.weights, np.float32) for m in models], axis=0) if models else np.zeros((1 << bits) + 1, np.float32)
 
 
+def text_scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The chance, 0 to 1, that each whole text has label 1."""
+    bits, logits = len(weights).bit_length() - 1, [np.empty(0)]
+    for first, end, data, offsets in text_slices(texts, BLOCK):
+        features, row = hashed_ngrams(data, offsets, bits)
+        size = np.maximum(1, np.bincount(row, minlength=end - first))
+        logits.append(np.bincount(row, weights[features], end - first) / np.sqrt(size) + weights[-1])
+    return 1 / (1 + np.exp(-np.clip(np.concatenate(logits), -30, 30)))
+
+
 def score_quality(documents: DataFrame, weights: np.ndarray, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """Add ``score_col``: the chance, 0 to 1, that a whole text has label 1.
 
@@ -116,18 +128,10 @@ def score_quality(documents: DataFrame, weights: np.ndarray, text_col: str = "te
     """
     model = documents.sparkSession.sparkContext.broadcast(np.asarray(weights, np.float32))   # fixed size: 2**bits + 1
     kept = documents.drop(score_col)
-    bits = len(weights).bit_length() - 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w = model.value
         for batch in batches:
-            scores = []
-            for first, end, data, offsets in text_slices(batch.column(at)):
-                features, row = hashed_ngrams(data, offsets, bits)
-                size = np.maximum(1, np.bincount(row, minlength=end - first))
-                scores.append(np.bincount(row, w[features], end - first) / np.sqrt(size) + w[-1])
-            logit = np.concatenate(scores) if scores else np.empty(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30))))], [*names, score_col])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(text_scores(batch.column(at), model.value))], [*names, score_col])
 
     names = kept.columns
     at = names.index(text_col)
