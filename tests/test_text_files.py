@@ -53,6 +53,18 @@ def test_quotes_commas_and_line_breaks_stay_in_their_field(spark):
     assert {(r.hospitalization_id, r.lab_value_numeric) for r in rows} == {("007", 1.5)}
 
 
+def test_lines_that_are_records_need_no_search_for_their_ends(spark):
+    plan = lambda df: df._jdf.queryExecution().toString()
+    rows = [["1", "a, b", "2024-03-10 02:30:00"], ["2", 'a "word"', "2024-11-03 01:30:00.5"], ["3", "", "2024-01-05"]]
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    for name, more in (("plain", []), ("broken", [["4", "two\nlines", ""]])):
+        with open(f"{folder}/{name}.csv", "w", newline="") as f:
+            csv.writer(f, lineterminator="\n").writerows([["id", "note", "at"], *rows, *more])
+        got = read_delimited(spark, f"{folder}/{name}.csv")
+        assert sorted(map(tuple, got.collect())) == [tuple(v or None for v in r) for r in rows + more]
+        assert ("MapInArrow" in plan(got)) == bool(more)
+
+
 def test_many_tasks_read_a_file_with_line_breaks_in_fields(spark):
     """Splits of 3,000 bytes begin and end inside fields, and some lie wholly within one."""
     draw, folder = random.Random(1), tempfile.mkdtemp(prefix="csv-", dir="/tmp")

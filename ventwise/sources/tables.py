@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 
 from ventwise.functions.time import local_date, site_instant
 from ventwise.sources.schemas import FILE_ALIASES, FLAG_COLUMNS, OPTIONAL, TABLES
-from ventwise.sources.text_records import read_delimited
+from ventwise.sources.text_records import header_columns, read_delimited
 
 PROBLEMS_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -66,6 +66,10 @@ class TableSource:
                 return path
         return None
 
+    def columns(self, spark: SparkSession, path: str) -> list[str]:
+        """Column names of a table, without reading its rows."""
+        return header_columns(spark, path) if self.file_type == "csv" else self.read_raw(spark, path).columns
+
     def read_raw(self, spark: SparkSession, path: str) -> DataFrame:
         if self.file_type == "parquet":
             return spark.read.parquet(path)
@@ -86,7 +90,7 @@ def find_problems(spark: SparkSession, source: TableSource, tables: Iterable[str
         if path is None:
             problems.append((table, "missing_table", None))
             continue
-        present = set(source.read_raw(spark, path).columns)
+        present = set(source.columns(spark, path))
         problems.extend((table, "missing_column", c) for c in TABLES[table] if c not in present)
     return problems
 
@@ -118,7 +122,10 @@ def _timestamp_from_text(c: Column, tz: str) -> Column:
     # wall-clock text and bare dates are read in the site's zone.
     has_zone = c.rlike(r":\d{2}(\.\d*)?\s*(Z|[+-]\d{2}(:?\d{2})?)$")
     colon = F.regexp_replace(F.regexp_replace(c, r"([+-]\d{2})(\d{2})$", "$1:$2"), r"([+-]\d{2})$", "$1:00")
-    return F.when(has_zone, colon.try_cast("timestamp")).otherwise(site_instant(c.try_cast("timestamp_ntz"), tz))
+    general = F.when(has_zone, colon.try_cast("timestamp")).otherwise(site_instant(c.try_cast("timestamp_ntz"), tz))
+    # Most text is a plain date and time, which reads much faster as an instant that is then moved to the zone.
+    plain = F.when(F.substring(c, 5, 1) == "-", F.concat(c, F.lit("Z")).try_cast("timestamp"))
+    return F.coalesce(F.to_utc_timestamp(plain, tz), general)
 
 
 def _cast(c: Column, source_type: DataType, target: DataType, table: str, name: str, tz: str) -> Column:
@@ -162,6 +169,25 @@ def typed(df: DataFrame, table: str, tz: str = "UTC") -> DataFrame:
     return df.select(*cols)
 
 
+def _cell(place: int, name: str, kind: DataType) -> Column:
+    """A loaded value under the column's number, in the one of three fields that fits its type."""
+    c = F.col(f"`{name}`")
+    whole = real = text = None
+    if isinstance(kind, TimestampType):
+        whole = F.unix_micros(c)
+    elif isinstance(kind, DateType):
+        whole = F.unix_date(c)
+    elif isinstance(kind, IntegerType):
+        whole = c
+    elif isinstance(kind, DoubleType):
+        real = c
+    else:
+        text = c.cast("string")
+    fields = (("whole", whole, "long"), ("real", real, "double"), ("text", text, "string"))
+    return F.struct(F.lit(place).alias("place"), (c.isNull() & F.col(f"`given {name}`")).alias("unreadable"),
+                    *((F.lit(None) if v is None else v).cast(t).alias(n) for n, v, t in fields))
+
+
 def import_report(spark: SparkSession, source: TableSource, tables: Iterable[str] | None = None, validate: bool = True) -> DataFrame:
     """What loading a site's files gives, per table and column.
 
@@ -176,20 +202,19 @@ def import_report(spark: SparkSession, source: TableSource, tables: Iterable[str
         raw = source.read_raw(spark, source.locate(spark, table))
         given = raw.withColumns({f"given {c}": F.col(f"`{c}`").isNotNull() for c in raw.columns})
         loaded = typed(given, table, source.tz)
-        times = {f.name for f in loaded.schema.fields if isinstance(f.dataType, TimestampType)}
-        cells = F.array(*(F.struct(
-            F.lit(c).alias("column_name"), (F.unix_micros(f"`{c}`") if c in times else F.col(f"`{c}`")).cast("string").alias("value"),
-            (F.col(f"`{c}`").isNull() & F.col(f"`given {c}`")).alias("unreadable"),
-            (F.col(f"`{c}`") if c in times else F.lit(None).cast("timestamp")).alias("instant")) for c in raw.columns))
+        types = {f.name: f.dataType for f in loaded.schema.fields}
+        cells = F.array(*(_cell(i, c, types[c]) for i, c in enumerate(raw.columns)))
         # Equal values meet first, so that counting distinct ones never gathers a column.
-        values = loaded.select(F.inline(cells)).groupBy("column_name", "value").agg(
-            F.count("*").alias("n"), F.count_if("unreadable").alias("bad"), F.min("instant").alias("low"), F.max("instant").alias("high"))
-        counted = values.groupBy("column_name").agg(
-            F.sum("n").alias("n_rows"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("n_filled"),
-            F.sum("bad").alias("n_unreadable"), F.count("value").alias("n_distinct"), F.min("low").alias("earliest"), F.max("high").alias("latest"))
-        names = spark.createDataFrame([(c,) for c in raw.columns], "column_name string")
+        values = loaded.select(F.inline(cells)).groupBy("place", "unreadable", "whole", "real", "text").agg(F.count("*").alias("n"))
+        filled = F.coalesce(F.col("whole").isNotNull() | F.col("real").isNotNull() | F.col("text").isNotNull(), F.lit(False))
+        times = F.col("place").isin([i for i, c in enumerate(raw.columns) if isinstance(types[c], TimestampType)])
+        instant = F.when(times, F.timestamp_micros("whole"))
+        counted = values.groupBy("place").agg(
+            F.sum("n").alias("n_rows"), F.sum(F.when(filled, F.col("n"))).alias("n_filled"), F.sum(F.when(F.col("unreadable"), F.col("n"))).alias("n_unreadable"),
+            F.count_if(filled).alias("n_distinct"), F.min(instant).alias("earliest"), F.max(instant).alias("latest"))
+        names = spark.createDataFrame(list(enumerate(raw.columns)), "place int, column_name string")
         filled = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_filled", "n_unreadable", "n_distinct")]
-        reports.append(names.join(counted, "column_name", "left").select(F.lit(table).alias("table_name"), "column_name", *filled, "earliest", "latest"))
+        reports.append(names.join(counted, "place", "left").select(F.lit(table).alias("table_name"), "column_name", *filled, "earliest", "latest"))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

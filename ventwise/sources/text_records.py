@@ -6,6 +6,8 @@ begin in the middle of a field.  The quotes of every split are counted first;
 adding the counts up along the file tells for each split whether it begins
 inside a field.  Then every split finds its records alone, and only those that
 reach over a split's end are put together from their pieces.
+
+Files in which every line is a record, as most are, need none of this and go to Spark's own reader.
 """
 
 from __future__ import annotations
@@ -71,10 +73,12 @@ def text_records(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy(*SPLIT).agg(F.sum("quotes").alias("n")) \
         .select(*SPLIT, (F.coalesce(F.sum("n").over(ahead), F.lit(0)) % 2 == 1).alias("odd"))
     # One small row per split of the files, so it can always be sent to every task; lines keep their order.
+    known_splits = splits.collect()                       # counted once, for the join and the question below
+    splits = spark.createDataFrame(known_splits, splits.schema)
     known = F.coalesce("odd", F.raise_error(F.lit("the files were split differently on the second read")).cast("boolean"))
     pieces = lines.join(F.broadcast(splits), SPLIT, "left").select(*SPLIT, "value", "quotes", known.alias("odd")).mapInArrow(_pieces, PIECES)
     records = pieces.where((F.col("kind") == WHOLE) & ~F.col("header")).select("text")
-    if splits.where("odd").head(1):
+    if any(s.odd for s in known_splits):
         # A record begins with each first piece; pieces without one before them go on with it.
         order = Window.partitionBy("file").orderBy("block", "kind")
         broken = pieces.where(F.col("kind") != WHOLE).withColumn("record", F.count_if(F.col("kind") == START).over(order))
@@ -83,8 +87,21 @@ def text_records(spark: SparkSession, path: str) -> DataFrame:
     return records.select(F.regexp_replace("text", "\r$", "").alias("text")).where(F.trim("text") != "")
 
 
+def header_columns(spark: SparkSession, path: str) -> list[str]:
+    """Column names of a headed comma-separated file or folder."""
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path).columns
+
+
+def one_record_per_line(spark: SparkSession, path: str) -> bool:
+    """Whether no quoted field reaches over a line's end and no line ends in a carriage return."""
+    value = F.col("value")
+    quotes = F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))
+    return not spark.read.option("lineSep", "\n").text(path).where(value.contains("\r") | (value.contains('"') & (quotes % 2 == 1))).head(1)
+
+
 def read_delimited(spark: SparkSession, path: str) -> DataFrame:
     """A headed comma-separated file or folder with every column as text."""
-    columns = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path).columns
-    schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in columns)
+    schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in header_columns(spark, path))
+    if one_record_per_line(spark, path):
+        return spark.read.schema(schema).option("header", True).option("escape", '"').option("lineSep", "\n").csv(path)
     return text_records(spark, path).select(F.from_csv("text", F.lit(schema), {"escape": '"'}).alias("r")).select("r.*")
