@@ -139,11 +139,18 @@ def proning_days(st: Study) -> DataFrame:
 
 def lung_protective_days(st: Study) -> DataFrame:
     """At-risk days with a tidal volume and a predicted body weight; delivered within target x weight."""
+    if (days := st.known("lung_protective_days")) is not None:
+        return days
     pbw = predicted_body_weight(st).where(F.col("pbw_kg").isNotNull()).select("encounter_block", "pbw_kg")
     return _applicable(latest_tidal_volume_by_day(st).join(pbw, "encounter_block"),
                        F.col("tidal_volume") <= F.lit(st.params.lpv_target_ml_per_kg) * F.col("pbw_kg"))
 
 
+def store_lung_protective_days(st: Study) -> DataFrame:
+    """Compute the days once for studies that read both the first and the later ones."""
+    return st.memo("lung_protective_days", lambda: lung_protective_days(st))
+
+
 def hypoglycemia_days(st: Study) -> DataFrame:
     """Every at-risk day; delivered without any glucose result below the threshold."""
     p = st.params
@@ -158,7 +165,7 @@ def hypoglycemia_days(st: Study) -> DataFrame:
 
 def practice_days(st: Study) -> dict[str, DataFrame]:
     """The days that each of the four practices applies to, by indicator name."""
-    lpv = lung_protective_days(st)
+    lpv = store_lung_protective_days(st)
     return dict(zip(INDICATORS, (proning_days(st), lpv.where("day = 1"), lpv.where("day >= 2"), hypoglycemia_days(st))))
 
 
@@ -188,6 +195,7 @@ def hypoglycemia_avoidance(st: Study) -> DataFrame:
 
 def ebp_indicators(st: Study) -> DataFrame:
     """The four pooled indicators with rate and small-cell flag; values are never masked."""
+    store_lung_protective_days(st)
     parts = [proning_indicator(st), lpv_first_24h(st), lpv_subsequent_days(st), hypoglycemia_avoidance(st)]
     out = None
     for i, (name, df) in enumerate(zip(INDICATORS, parts)):

@@ -66,7 +66,8 @@ class StudyParams:
 
 # Intermediates read by several later steps; each is computed once per study.
 MATERIALIZED = frozenset({"encounter_map", "first_icu_ventilation", "adult_base_cohort", "exclusion_flags", "cohort_core", "records_in_window", "cohort",
-                          "landmark_days", "eligible_provider_records", "provider_locations", "provider_means"})
+                          "landmark_days", "eligible_provider_records", "provider_locations", "provider_means",
+                          "base_liberation", "ecmo_onset", "trach_onset", "dni", "diagnoses", "lung_protective_days"})
 
 
 def shared_folder(spark: SparkSession) -> str | None:
@@ -133,6 +134,10 @@ class Study:
             self._memo[name] = df
         return self._memo[name]
 
+    def known(self, name: str) -> DataFrame | None:
+        """A step that was built before, if it was."""
+        return self._memo.get(name)
+
     @property
     def run_dir(self) -> str | None:
         """Folder holding this study's written intermediates (None until one is written)."""
