@@ -234,6 +234,8 @@ def test_multi_timeline_lookup_matches_brute_force(spark, seed, bucket_h):
     r2 = spark.createDataFrame(right2, RIGHT).withColumnRenamed("rts", "t2")
     got = asof_lookup_many(ldf, "k", "ts", {"one": (r1, "rts", ["a", "b"], None), "two": (r2, "t2", ["b"], None)},
                            bucket_hours=bucket_h)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Window [") == 2                    # right rows are read and sorted once
     rows = {(r.k, r.ts): (None if r.one is None else (r.one.a, r.one.b), None if r.two is None else (r.two.b,))
             for r in got.collect()}
     keys = {(k, ts) for k, ts, _ in left if k is not None and ts is not None}

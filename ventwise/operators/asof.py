@@ -198,9 +198,11 @@ def asof_lookup_many(
     ``timelines`` maps an output name to ``(right, right_ts, right_cols,
     tie_cols)``.  Returns ``on`` columns, ``probe_ts`` and, per name, a struct
     column of that timeline's matched row (NULL when nothing matches).  All
-    timelines share one union, one in-bucket window, one per-bucket summary
-    and one carry window, so the probes are shuffled once instead of once per
-    timeline.
+    timelines share one union, one window per bucket and one over the buckets.
+
+    The second window holds a key's probes and one row per bucket.  So a key
+    may have any number of right rows, but should have few probes; for many
+    probes per key there is :func:`asof_lookup`.
     """
     keys = _as_list(on)
     names = list(timelines)
@@ -212,57 +214,34 @@ def asof_lookup_many(
         p = p.distinct()
     p = p.withColumn("__b", floor_div(us("__ts"), width))
 
-    rights, types = [], {}
+    rights, types = [], []
     for i, name in enumerate(names):
         df, ts, cols, ties = timelines[name]
-        cols = list(cols)
-        ties = list(ties) if ties is not None else list(cols)
-        extra = [c for c in cols if c not in ties]
-        r = df.where(not_null(keys + [ts])).select(
-            *keys, F.col(ts).alias("__ts"),
-            F.struct(*[F.col(c) for c in cols]).alias(f"__m{i}"),
-            F.struct(F.col(ts).alias("__t"), *[F.col(c) for c in ties + extra]).alias(f"__o{i}"),
-        ).withColumn("__b", floor_div(us("__ts"), width))
-        types[i] = (r.schema[f"__m{i}"].dataType, r.schema[f"__o{i}"].dataType)
-        rights.append((i, r))
-
-    def widen(df: DataFrame, own: int | None, side: int) -> DataFrame:
-        cols = [*keys, "__b", "__ts", F.lit(side).alias("__side")]
-        for i in range(len(names)):
-            if i == own:
-                cols += [F.col(f"__m{i}"), F.col(f"__o{i}")]
-            else:
-                cols += [F.lit(None).cast(types[i][0]).alias(f"__m{i}"), F.lit(None).cast(types[i][1]).alias(f"__o{i}")]
-        return df.select(*cols)
-
-    right_rows = widen(rights[0][1], 0, 0)
-    for i, r in rights[1:]:
-        right_rows = right_rows.unionByName(widen(r, i, 0))
-    probe_rows = widen(p, None, 1)
-
-    # Matches inside the probe's own bucket; equal times put right rows first, ties ordered by each timeline.
-    in_w = (Window.partitionBy(*keys, "__b").orderBy("__ts", "__side", *[f"__o{i}" for i in range(len(names))])
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_bucket = right_rows.unionByName(probe_rows).select(
-        *keys, "__b", "__ts", "__side",
-        *[F.last(f"__m{i}", ignorenulls=True).over(in_w).alias(f"__in{i}") for i in range(len(names))],
-    ).where(F.col("__side") == 1).drop("__side")
-
-    # Last row of each timeline per (key, bucket), carried to later buckets that hold probes.
-    summary = right_rows.groupBy(*keys, "__b").agg(
-        *[F.max_by(f"__m{i}", f"__o{i}").alias(f"__m{i}") for i in range(len(names))])
-    probe_buckets = p.select(*keys, "__b").distinct()
-    carry_w = Window.partitionBy(*keys).orderBy("__b", "__side").rowsBetween(Window.unboundedPreceding,
-                                                                            Window.currentRow)
-    carried = (
-        summary.select(*keys, "__b", F.lit(1).alias("__side"), *[f"__m{i}" for i in range(len(names))])
-        .unionByName(probe_buckets.select(*keys, "__b", F.lit(0).alias("__side"),
-                                          *[F.lit(None).cast(types[i][0]).alias(f"__m{i}")
-                                            for i in range(len(names))]))
-        .select(*keys, "__b", "__side",
-                *[F.last(f"__m{i}", ignorenulls=True).over(carry_w).alias(f"__c{i}") for i in range(len(names))])
-        .where(F.col("__side") == 0).drop("__side")
-    )
-    return in_bucket.join(carried, keys + ["__b"], "left").select(
-        *keys, F.col("__ts").alias(probe_ts),
-        *[F.coalesce(f"__in{i}", f"__c{i}").alias(name) for i, name in enumerate(names)])
+        ranked = [*(ties or []), *(c for c in cols if c not in (ties or []))]
+        r = df.where(not_null(keys + [ts])).select(*keys, F.col(ts).alias("__ts"), F.struct(*ranked).alias(f"__m{i}"))
+        types.append(r.schema[f"__m{i}"].dataType)
+        rights.append(r.withColumn("__b", floor_div(us("__ts"), width)))
+
+    def widen(df: DataFrame, own: int | None) -> DataFrame:
+        matches = [F.col(f"__m{i}") if i == own else F.lit(None).cast(t).alias(f"__m{i}") for i, t in enumerate(types)]
+        return df.select(*keys, "__b", "__ts", F.lit(int(own is None)).alias("__side"), *matches)
+
+    rows = widen(p, None)
+    for i, r in enumerate(rights):
+        rows = rows.unionByName(widen(r, i))
+
+    # Matches inside the own bucket; equal times put right rows first, ties ordered by each timeline.
+    # Of the right rows only a bucket's last one goes on: it knows the latest match of every timeline.
+    bucket = Window.partitionBy(*keys, "__b").orderBy("__ts", "__side", *(f"__m{i}" for i in range(len(names))))
+    upto = lambda w: w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kept = rows.select(
+        *keys, "__ts", "__side", F.lead("__side").over(bucket).isNull().alias("__end"),
+        *(F.last(f"__m{i}", ignorenulls=True).over(upto(bucket)).alias(f"__in{i}") for i in range(len(names))),
+    ).where((F.col("__side") == 1) | F.col("__end"))
+
+    # Probes without a match in their bucket take it from the buckets before.
+    line = upto(Window.partitionBy(*keys).orderBy("__ts", "__side"))
+    found = kept.select(*keys, "__ts", "__side", *(F.last(f"__in{i}", ignorenulls=True).over(line).alias(f"__m{i}") for i in range(len(names))))
+    matches = (F.when(F.col(f"__m{i}").isNotNull(), F.struct(*(F.col(f"__m{i}").getField(c).alias(c) for c in timelines[name][2]))).alias(name)
+               for i, name in enumerate(names))
+    return found.where(F.col("__side") == 1).select(*keys, F.col("__ts").alias(probe_ts), *matches)

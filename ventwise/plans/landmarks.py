@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ventwise.functions.support import ON, flag_small_cells, order_report
 from ventwise.functions.time import local_date, local_year
 from ventwise.operators.asof import asof_lookup, asof_lookup_many
+from ventwise.operators.intervals import day_index
 from ventwise.operators.intervals import day_spine as expand_days
 from ventwise.plans.cohort import LOCATION_COLS, adt_by_encounter, cohort, records_in_window
 from ventwise.plans.providers import (
@@ -135,11 +136,9 @@ def landmark_days(st: Study) -> DataFrame:
     """The landmark table with the provider in charge at each day's start, ``prov_npi``."""
     def build():
         p = st.params
-        spine = expand_days(
-            cohort(st).select("encounter_block", "patient_id", "mv_start_dttm", "vfd28", "death_day",
-                              "last_trackable_day"),
-            "mv_start_dttm", p.horizon_days)
-        df = spine.join(_all_lookups(st), KEY, "left")
+        # The look-ups answer every day of the spine and are already together by encounter.
+        encounters = cohort(st).select("encounter_block", "patient_id", "mv_start_dttm", "vfd28", "death_day", "last_trackable_day")
+        df = _all_lookups(st).join(encounters, "encounter_block").withColumn("day", day_index("day_start_dttm", "mv_start_dttm"))
         is_alive = F.col("death_day").isNull() | (F.col("day") <= F.col("death_day"))
         not_discharged = F.col("day") <= F.col("last_trackable_day")
         still_on_vent = F.col("state_at_day_start") == F.lit(ON)
