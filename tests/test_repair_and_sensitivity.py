@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from clinical_rows import hours, merge, one_stay, resp, rows_of, study, table
 from ventwise.plans import cohort as C
+from ventwise.plans.indicators import ebp_indicators
 from ventwise.plans.sensitivity import liberation_curve, rule_sensitivity
 from ventwise.plans.study import Study
 from ventwise.sources.repair import repair_tables
@@ -97,6 +99,17 @@ def test_each_alternative_rule_moves_the_encounters_it_concerns(spark):
                    "ecmo_24h": (5, 0, 1, 0), "stitch_24h": (5, 0, 1, 0), "sustained_48h": (6, 0, 0, 1)}
 
 
+def test_rules_and_indicators_share_the_steps_they_leave_alone(spark, monkeypatch):
+    built, write = Counter(), Study._materialize
+    monkeypatch.setattr(Study, "_materialize", lambda self, name, df: built.update([name]) or write(self, name, df))
+    rows = merge(one_stay(discharge=hours(90)), {"respiratory_support": [resp("h1", 0, tidal_volume_obs=400.0), resp("h1", 30, "nasal cannula")]})
+    assert {r.n_encounters for r in rule_sensitivity(study(spark, **rows)).collect()} == {1}
+    assert built["cohort"] == 7 and built["records_in_window"] == 1              # longer stitching alone needs the device records again
+    assert built["base_liberation"] == built["trach_onset"] == 1 and built["dni"] == built["ecmo_onset"] == 1
+    built.clear()
+    assert ebp_indicators(study(spark, **rows)).count() == 4 and built["lung_protective_days"] == 1
+
+
 @pytest.mark.parametrize("table_set", ["sf0.01", None])
 def test_default_rules_agree_with_the_outcome_distribution(spark, data_dir, table_set):
     st = Study.from_directory(spark, os.path.join(data_dir, table_set)) if table_set else study(spark)

@@ -188,6 +188,16 @@ def diagnosis_flags(st: Study) -> DataFrame:
     )
 
 
+# The steps behind the exclusions, each of which a study may build once and share.
+REASONS = {"ecmo_onset": ecmo_at_onset, "trach_onset": trach_at_onset, "dni": dni_before_ventilation, "diagnoses": diagnosis_flags}
+
+
+def store_reasons(st: Study) -> None:
+    """Compute every exclusion reason once, for studies that change only some of them."""
+    for name, find in REASONS.items():
+        st.memo(name, lambda: find(st))
+
+
 EXCLUSIONS = ("ecmo_onset", "trach_onset", "dni", "cardiac_arrest", "anoxic_injury")
 
 
@@ -195,9 +205,10 @@ def exclusion_flags(st: Study) -> DataFrame:
     """One row per base-cohort encounter with a 0/1 flag per exclusion reason and primary-coded diagnosis."""
     def build():
         base = adult_base_cohort(st).select("encounter_block")
-        for name, found in (("ecmo_onset", ecmo_at_onset(st)), ("trach_onset", trach_at_onset(st)), ("dni", dni_before_ventilation(st))):
-            base = base.join(found.withColumn(name, F.lit(1)), "encounter_block", "left")
-        flags = base.join(diagnosis_flags(st), "encounter_block", "left").na.fill(0)
+        found = {name: find(st) if st.known(name) is None else st.known(name) for name, find in REASONS.items()}
+        for name in EXCLUSIONS[:3]:
+            base = base.join(found[name].withColumn(name, F.lit(1)), "encounter_block", "left")
+        flags = base.join(found["diagnoses"], "encounter_block", "left").na.fill(0)
         coded = "_primary" if st.params.diagnosis_rule == "primary" else ""
         return flags.withColumn("excluded", F.greatest(*EXCLUSIONS[:3], *(f"{d}{coded}" for d in EXCLUSIONS[3:])))
     return st.memo("exclusion_flags", build)
@@ -220,16 +231,20 @@ def cohort_attrition(st: Study) -> DataFrame:
 
 # --- step 2: censoring, liberation, score ------------------------------------------------
 
+def _censoring(st: Study) -> F.Column:
+    """End of an encounter's observation: the window's end or discharge."""
+    return F.least(plus_days("mv_start_dttm", st.params.horizon_days), "discharge_dttm").alias("censor_dttm")
+
+
 def cohort_core(st: Study) -> DataFrame:
     """Base cohort minus exclusions, with window end, death in window, censoring and death day."""
     def build():
         p = st.params
-        end = plus_days("mv_start_dttm", p.horizon_days)
         return (
             adult_base_cohort(st).join(excluded_encounters(st), "encounter_block", "left_anti")
-            .withColumn("window_end_dttm", end)
+            .withColumn("window_end_dttm", plus_days("mv_start_dttm", p.horizon_days))
             .withColumn("died_in_window", F.coalesce(F.col("death_dttm") <= F.col("window_end_dttm"), F.lit(False)))
-            .withColumn("censor_dttm", F.least("window_end_dttm", "discharge_dttm"))
+            .withColumn("censor_dttm", _censoring(st))
             .withColumn("last_trackable_day",
                         (floor_div(us("censor_dttm") - us("mv_start_dttm"), DAY_US) + 1).cast("int"))
             .withColumn("death_day",
@@ -267,22 +282,41 @@ def classify_support(st: Study) -> DataFrame:
         support_state("device_category", "tracheostomy", p.off_devices, p.niv_devices).alias("state"))
 
 
+def _observed(st: Study, stays: DataFrame) -> DataFrame:
+    """Respiratory records of some stays with start <= time <= censor, with their support state."""
+    return (
+        classify_support(st).join(stays, "hospitalization_id")
+        .where(F.col("recorded_dttm").between(F.col("mv_start_dttm"), F.col("censor_dttm")))
+        .select("encounter_block", "hospitalization_id", "recorded_dttm", "device_category", "tracheostomy",
+                "state")
+    )
+
+
 def records_in_window(st: Study) -> DataFrame:
     """Respiratory records of cohort stays with start <= time <= censor, with their support state."""
+    return st.memo("records_in_window", lambda: _observed(st, cohort_stays(st)))
+
+
+def _liberation(records: DataFrame) -> DataFrame:
+    return final_run_start(records, "encounter_block", "recorded_dttm", F.col("state") != F.lit(ON), "liberated_dttm")
+
+
+def base_liberation(st: Study) -> DataFrame:
+    """Final liberation of every base-cohort encounter, excluded or not.
+
+    Exclusions never change it, so a study that compares them builds it once for all of them.
+    """
     def build():
-        return (
-            classify_support(st).join(cohort_stays(st), "hospitalization_id")
-            .where(F.col("recorded_dttm").between(F.col("mv_start_dttm"), F.col("censor_dttm")))
-            .select("encounter_block", "hospitalization_id", "recorded_dttm", "device_category", "tracheostomy",
-                    "state")
-        )
-    return st.memo("records_in_window", build)
+        base = adult_base_cohort(st).select("encounter_block", "mv_start_dttm", _censoring(st))
+        return _liberation(_observed(st, stitch_encounters(st).join(base, "encounter_block")))
+    return st.memo("base_liberation", build)
 
 
 def final_liberation(st: Study) -> DataFrame:
     """Start of the final run of OFF records in the window that no later ON record interrupts."""
-    run = final_run_start(records_in_window(st), "encounter_block", "recorded_dttm",
-                          F.col("state") != F.lit(ON), "liberated_dttm")
+    run = st.known("base_liberation")
+    if run is None:
+        run = _liberation(records_in_window(st))
     return (
         cohort_core(st).select("encounter_block").join(run, "encounter_block", "left")
         .withColumn("liberation_confirmed", F.col("liberated_dttm").isNotNull())

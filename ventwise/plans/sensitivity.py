@@ -12,19 +12,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ventwise.functions.time import DAY_US, floor_div, us
-from ventwise.plans.cohort import cohort
+from ventwise.plans.cohort import REASONS, base_liberation, cohort, store_reasons
 from ventwise.plans.study import Study
 
 # Steps that a change of exclusion rules leaves as they are, and those that a change of scoring does.
-BEFORE_EXCLUSIONS = ("encounter_map", "first_icu_ventilation", "encounter_rollup", "adult_base_cohort")
+BEFORE_EXCLUSIONS = ("encounter_map", "first_icu_ventilation", "encounter_rollup", "adult_base_cohort", "base_liberation")
 BEFORE_SCORING = (*BEFORE_EXCLUSIONS, "exclusion_flags", "cohort_core", "records_in_window")
 
+
+def _all_but(reason: str) -> tuple[str, ...]:
+    """Steps that stay as they are when the rule of one exclusion reason changes."""
+    return (*BEFORE_EXCLUSIONS, *(r for r in REASONS if r != reason))
+
+
 # Alternative rules: changed parameters and the steps to share with the default study.
 SCENARIOS: dict[str, tuple[dict, tuple[str, ...]]] = {
-    "any_diagnosis": ({"diagnosis_rule": "any"}, BEFORE_EXCLUSIONS),
-    "primary_diagnosis": ({"diagnosis_rule": "primary"}, BEFORE_EXCLUSIONS),
-    "comfort_care": ({"no_intubation_terms": ("dni", "comfort")}, BEFORE_EXCLUSIONS),
-    "ecmo_24h": ({"ecmo_buffer_h": 24.0}, BEFORE_EXCLUSIONS),
+    "any_diagnosis": ({"diagnosis_rule": "any"}, _all_but("diagnoses")),
+    "primary_diagnosis": ({"diagnosis_rule": "primary"}, _all_but("diagnoses")),
+    "comfort_care": ({"no_intubation_terms": ("dni", "comfort")}, _all_but("dni")),
+    "ecmo_24h": ({"ecmo_buffer_h": 24.0}, _all_but("ecmo_onset")),
     "stitch_24h": ({"stitch_gap_h": 24.0}, ()),
     "sustained_48h": ({"liberation_hold_h": 48.0}, BEFORE_SCORING),
 }
@@ -62,6 +68,8 @@ def rule_sensitivity(st: Study) -> DataFrame:
     cohort holds, ``n_rescored`` those in both whose score differs.
     """
     scored = lambda s: cohort(s).select("encounter_block", "vfd28")
+    base_liberation(st)                                   # these are built first, so that all cohorts below share them
+    store_reasons(st)
     default = scored(st)
     cohorts = {"default": default} | {name: scored(st.with_params(keep, **changes)) for name, (changes, keep) in SCENARIOS.items()}
     rows = reduce(DataFrame.unionByName, (c.withColumn("scenario", F.lit(name)) for name, c in cohorts.items()))
