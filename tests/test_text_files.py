@@ -105,6 +105,15 @@ def test_unreadable_values_are_reported(spark):
     assert got == {"hospitalization_id": (3, 3, 0, 3), "recorded_dttm": (3, 1, 1, 1), "device_category": (3, 2, 0, 1)}
 
 
+def test_numbers_are_read_whatever_surrounds_them(spark):
+    """Text for a missing number is reported as unreadable and never converted; every form of a number is."""
+    texts = {" 7.5": 7.5, "+.5": 0.5, "-1e3": -1000.0, "\t2 ": 2.0, "3d": 3.0, "0x1p3": 8.0, "-Infinity": float("-inf"), " +inf ": float("inf"), "NaN": None, "n/a": None, "": None, "-": None, "five": None, "1,5": None}
+    folder = _site("vitals", ["hospitalization_id", "vital_value"], *([str(i), v] for i, v in enumerate(texts)))
+    vitals = load_tables(spark, folder, "csv", "UTC", ["vitals"], validate=False)["vitals"]
+    assert [r.vital_value for r in vitals.orderBy(F.col("hospitalization_id").cast("int")).collect()] == list(texts.values())
+    assert "rlike" in vitals._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_both_readings_of_a_repeated_hour_are_distinct(spark, session_zone):
     folder = _site("patient", ["patient_id", "death_dttm"], ["1", "2024-11-03 01:30:00-05:00"], ["2", "2024-11-03 01:30:00-06:00"])
     report = import_report(spark, TableSource(folder, "csv"), ["patient"], validate=False)

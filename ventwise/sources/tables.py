@@ -108,12 +108,21 @@ def require_valid(spark: SparkSession, source: TableSource, tables: Iterable[str
         raise TableValidationError("input tables failed the pre-flight check:\n  " + "\n  ".join(lines))
 
 
+def _number_from_text(c: Column) -> Column:
+    """The text as a double, NULL where it is none.
+
+    A failed conversion costs many times a successful one, and columns are often mostly filled with
+    a word for "missing", so only text that begins like a number is converted.
+    """
+    return F.when(c.rlike(r"^[\x00-\x20]*[+-]?(\.?[0-9]|[iI][nN][fF]|[nN][aA][nN])"), c.try_cast("double"))
+
+
 def _flag_from_text(c: Column) -> Column:
     text = F.lower(F.trim(c))
     return (
         F.when(text.isin("true", "t", "yes", "y"), F.lit(1))
         .when(text.isin("false", "f", "no", "n"), F.lit(0))
-        .otherwise(c.try_cast("double").cast("int"))
+        .otherwise(_number_from_text(c).cast("int"))
     )
 
 
@@ -135,10 +144,9 @@ def _cast(c: Column, source_type: DataType, target: DataType, table: str, name:
         if isinstance(target, TimestampType):
             return _timestamp_from_text(c, tz)
         if isinstance(target, IntegerType):
-            return c.try_cast("double").cast("int")
+            return _number_from_text(c).cast("int")
         if isinstance(target, DoubleType):
-            v = c.try_cast("double")
-            return F.when(F.isnan(v), F.lit(None)).otherwise(v)
+            return F.nanvl(_number_from_text(c), F.lit(None).cast("double"))
         return c.try_cast(target)
     if isinstance(target, DoubleType) and isinstance(source_type, (DoubleType, FloatType)):
         # NaN becomes NULL so that comparisons and fallbacks treat it as missing.
