@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 
 from clinical_rows import hours
 from ventwise.functions.time import floor_div, full_days_between, local_date, plus_days, wall_clock_instant
-from ventwise.operators.asof import asof_join
+from ventwise.operators.asof import asof_first, asof_join
 from ventwise.operators.intervals import bucket_by_day, day_spine, link_intervals
 from ventwise.operators.runs import final_run_start
 
@@ -62,6 +62,18 @@ def random_case(rng: random.Random, n_left: int, n_right: int, span_h: int):
     return left, right
 
 
+@pytest.mark.parametrize("seed,bucket_h", [(1, 24.0), (2, 1.0), (3, 240.0)])
+def test_asof_first_finds_the_earliest_probe_of_every_match(spark, seed, bucket_h):
+    left, right = random_case(random.Random(seed), 200, 40, 24 * 6)
+    right = [(k, ts, a, None) for k, ts, a, _ in right]
+    found = asof_first(spark.createDataFrame(left, LEFT), spark.createDataFrame(right, RIGHT), "k", "ts", "rts", "a", bucket_hours=bucket_h)
+    rows = [tuple(r) for r in found.collect()]
+    matched = {(k, ts, a) for k, ts, _, a, _ in brute_asof(left, right) if k and any(r[0] == k and r[1] and ts and r[1] <= ts for r in right)}
+    assert set(rows) <= matched and len(rows) < len(left)            # fewer rows go on than there are probes
+    earliest = lambda rs: {(k, a): min(t for k2, t, a2 in rs if (k2, a2) == (k, a)) for k, _, a in rs}
+    assert earliest(rows) == earliest(matched)
+
+
 @pytest.mark.parametrize("seed,bucket_h", [(1, 24.0), (2, 1.0), (3, 0.5), (4, 240.0)])
 def test_asof_join_matches_brute_force(spark, seed, bucket_h):
     rng = random.Random(seed)

@@ -128,6 +128,37 @@ def asof_lookup(
     )
 
 
+def asof_first(
+    probes: DataFrame,
+    right: DataFrame,
+    on: str,
+    probe_ts: str,
+    right_ts: str,
+    right_col: str,
+    bucket_hours: float = 24.0,
+) -> DataFrame:
+    """``(on, probe_ts, right_col)`` of the matched probes that come first after a right row or in a bucket.
+
+    The probes left out have an earlier one with the same match, so this is
+    enough to find a key's earliest probe with a given match.  Of the right
+    rows only those go on that answer such a probe or end a bucket, so the
+    window over a key stays short however many records the key has.
+    """
+    complete = lambda df, ts: df.where(F.col(on).isNotNull() & F.col(ts).isNotNull())
+    kind = right.schema[right_col].dataType
+    rows = complete(right, right_ts).select(on, F.col(right_ts).alias("__ts"), F.lit(0).alias("__side"), F.col(right_col).alias("__value")).unionByName(
+        complete(probes, probe_ts).select(on, F.col(probe_ts).alias("__ts"), F.lit(1).alias("__side"), F.lit(None).cast(kind).alias("__value")))
+    order = ["__ts", "__side", "__value"]                 # equal times match; of equal right times the greatest value wins
+    bucket = Window.partitionBy(on, floor_div(us("__ts"), int(bucket_hours * HOUR_US))).orderBy(*order)
+    first = (F.col("__side") == 1) & (F.coalesce(F.col("__before"), F.lit(0)) == 0)
+    last = (F.col("__side") == 0) & (F.coalesce(F.col("__after"), F.lit(1)) == 1)
+    kept = rows.withColumns({"__before": F.lag("__side").over(bucket), "__after": F.lead("__side").over(bucket)}).where(first | last)
+    line = Window.partitionBy(on).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    match = F.last(F.when(F.col("__side") == 0, F.struct("__value")), ignorenulls=True).over(line)
+    return kept.withColumn(_MATCH, match).where((F.col("__side") == 1) & F.col(_MATCH).isNotNull()) \
+        .select(on, F.col("__ts").alias(probe_ts), F.col(f"{_MATCH}.__value").alias(right_col))
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

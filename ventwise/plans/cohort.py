@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ventwise.functions.support import OFF, ON, category_is, code_has_prefix, is_one, select_observations, support_state
 from ventwise.functions.time import DAY_US, HOUR_US, floor_div, local_date, plus_days, plus_hours, us
-from ventwise.operators.asof import asof_lookup
+from ventwise.operators.asof import asof_first
 from ventwise.operators.intervals import link_intervals
 from ventwise.operators.runs import final_run_start, state_runs
 from ventwise.plans.study import Study
@@ -76,10 +76,10 @@ def first_icu_ventilation(st: Study) -> DataFrame:
             select_observations(st.table("respiratory_support"), "device_category", "imv")
             .select("hospitalization_id", "recorded_dttm"),
             stitch_encounters(st))
-        located = asof_lookup(imv, adt_by_encounter(st), "encounter_block", "recorded_dttm", "in_dttm",
-                              LOCATION_COLS, bucket_hours=st.params.asof_bucket_h)
+        located = asof_first(imv, adt_by_encounter(st), "encounter_block", "recorded_dttm", "in_dttm",
+                             "location_category", bucket_hours=st.params.asof_bucket_h)
         return (
-            located.where(category_is(F.col("__asof_match.location_category"), "icu"))
+            located.where(category_is("location_category", "icu"))
             .groupBy("encounter_block").agg(F.min("recorded_dttm").alias("mv_start_dttm"))
         )
     return st.memo("first_icu_ventilation", build)
