@@ -11,11 +11,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clinical_rows import hours, resp, table
+from clinical_rows import hours, one_stay, resp, study, table
 from ventwise import jobs
 from ventwise.operators.runs import final_run_start
 from ventwise.functions.support import ON, support_state
-from ventwise.plans.study import Study
+from ventwise.plans.study import Study, StudyParams
 from ventwise.sources import sinks
 from ventwise.sources.schemas import TABLES
 from ventwise.sources.tables import TableValidationError, load_tables, validate_tables, TableSource
@@ -195,3 +195,13 @@ def test_release_removes_only_the_study_folder(spark, data_dir):
     assert not os.path.exists(run_dir.removeprefix("file:"))
     assert os.path.isdir(shared_folder(spark).removeprefix("file:"))
     assert os.path.isdir(os.path.join(data_dir, "sf0.001"))
+
+
+def test_the_daily_summary_is_computed_once_for_both_files(spark):
+    rows = one_stay() | {"respiratory_support": [resp("h1", 0), resp("h1", 30)],
+                         "provider": [{"hospitalization_id": "h1", "recorded_date": dt.date(2024, 5, 1), "recorded_hour": 12, "prov_npi": "n1"}]}
+    st = study(spark, StudyParams(min_initiations=1), **rows)
+    summaries = [df for _, name, df in sinks.tiered_outputs(st) if name.startswith("daily_summary")]
+    assert [df.count() for df in summaries] == [28, 28]          # on support to the end of the window
+    assert not any("Aggregate" in df._jdf.queryExecution().optimizedPlan().toString() for df in summaries)
+    st.release()

@@ -209,7 +209,7 @@ def daily_summary(st: Study) -> DataFrame:
         v = F.col("vfd28").cast("double")
         pool = F.col("n_eligible_providers_daily").cast("double")
         qs = F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75))
-        summary = (
+        return (
             daily_landmarks(st).where(F.col("at_risk"))
             .groupBy(F.col("index_year").alias("year"), "hospital_id", "icu_stratum", "day")
             .agg(
@@ -231,8 +231,7 @@ def daily_summary(st: Study) -> DataFrame:
                 flag_small_cells("n_at_risk", st.params.small_cell).alias("suppressed_lt10"),
             )
         )
-        return order_report(summary, ["year", "hospital_id", "icu_stratum", "day"])
-    return st.memo("daily_summary", build)
+    return order_report(st.memo("daily_summary", build), ["year", "hospital_id", "icu_stratum", "day"])
 
 
 def approx_daily_vfd_quantiles(st: Study) -> DataFrame:

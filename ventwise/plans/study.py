@@ -65,7 +65,7 @@ class StudyParams:
 
 
 # Intermediates read by several later steps; each is computed once per study.
-MATERIALIZED = frozenset({"encounter_map", "first_icu_ventilation", "adult_base_cohort", "exclusion_flags", "cohort_core", "records_in_window", "cohort", "initiating_provider",
+MATERIALIZED = frozenset({"encounter_map", "first_icu_ventilation", "adult_base_cohort", "exclusion_flags", "cohort_core", "records_in_window", "cohort", "initiating_provider", "daily_summary",
                           "landmark_days", "eligible_provider_records", "provider_locations", "provider_means",
                           "base_liberation", "ecmo_onset", "trach_onset", "dni", "diagnoses", "lung_protective_days"})
 
